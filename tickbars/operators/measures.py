@@ -1,0 +1,26 @@
+"""Aggregate measures.
+
+Means can be computed exactly: with ``exact_scale`` the values are summed as
+DECIMAL (no rounding during the sum, so the result does not depend on how
+rows are split across tasks) and divided once at the end.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def mean(col: str | Column, exact_scale: int | None = None) -> Column:
+    """Mean of the non-NULL values; NULL when there are none."""
+    c = F.col(col) if isinstance(col, str) else col
+    if exact_scale is None:
+        return F.avg(c)
+    total = F.sum(c.cast(f"decimal(28,{exact_scale})"))
+    return total.cast("double") / F.count(c)
+
+
+def exact_sum(col: str | Column, exact_scale: int = 6) -> Column:
+    """Exact DECIMAL sum, for means that are merged across loads."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(f"decimal(28,{exact_scale})"))
