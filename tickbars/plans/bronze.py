@@ -205,6 +205,8 @@ class MergeReport:
     left_out_null_key: int
 
 
+KEYED_SCHEMA = ("symbol STRING, event_timestamp TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, "
+                "close DOUBLE, source_file STRING, line_no INT, merged_at TIMESTAMP")
 MERGE_COLUMNS = ("symbol", "event_timestamp", "open", "high", "low", "close", "source_file", "line_no",
                  "merged_at")
 
@@ -223,7 +225,8 @@ def merge_bars(spark: SparkSession, bars: DataFrame, table: str, existing: bool)
     if existing:
         touched = incoming.select("symbol").distinct()
         # Existing rows of the touched symbols only: a semi join on the partition column.
-        current = spark.read.parquet(table).select(*MERGE_COLUMNS).join(touched, on="symbol", how="left_semi")
+        current = spark.read.schema(KEYED_SCHEMA).parquet(table).select(*MERGE_COLUMNS) \
+            .join(touched, on="symbol", how="left_semi")
         incoming = incoming.unionByName(current)
     order = F.struct("merged_at", "source_file", "line_no")
     winners = incoming.groupBy("symbol", "event_timestamp").agg(
@@ -232,7 +235,7 @@ def merge_bars(spark: SparkSession, bars: DataFrame, table: str, existing: bool)
     # Materialise before rewriting: the result must not be read from the folders it replaces.
     merged = merged.checkpoint(eager=True)
     overwrite_symbols(merged, table)
-    n = spark.read.parquet(table).count()
+    n = spark.read.schema(KEYED_SCHEMA).parquet(table).count()
     log.info("merged bars into %s: %d rows, %d rows left out for a NULL key", table, n, left_out)
     return MergeReport(n, left_out)
 
@@ -243,6 +246,5 @@ def bronze_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = csv_bars(spark, data_dir)
     merge_bars(spark, bars, table, existing=False)
     merge_bars(spark, bars, table, existing=True)
-    out = spark.read.schema("symbol STRING, event_timestamp TIMESTAMP, open DOUBLE, high DOUBLE, "
-                            "low DOUBLE, close DOUBLE").parquet(table)
+    out = spark.read.schema(KEYED_SCHEMA).parquet(table)
     return out.select("symbol", "event_timestamp", "open", "high", "low", "close")

@@ -127,3 +127,49 @@ def json_records(lines: DataFrame) -> DataFrame:
     symbol = F.when(obj, F.try_variant_get(F.col("_doc"), "$.symbol", "string"))
     ts_text = F.when(obj, F.try_variant_get(F.col("_doc"), "$.timestamp", "string"))
     return recs.select("source_file", symbol.alias("symbol"), trade_date(ts_text).alias("date"))
+
+
+SILVER_STATE_SCHEMA = ("symbol STRING, date DATE, sum_close DECIMAL(38,6), n_close BIGINT, "
+                       "daily_high DOUBLE, daily_low DOUBLE, sum_volume DECIMAL(38,6), n_volume BIGINT, "
+                       "n_records BIGINT")
+
+
+def _merged_files(spark: SparkSession, ledger: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("file_path STRING, merged_at TIMESTAMP").parquet(ledger)
+    except Exception:  # no ledger yet: nothing merged
+        return None
+
+
+def merge_silver(spark: SparkSession, src: str, work: str, scale: int = EXACT_SCALE) -> DataFrame:
+    """Merge JSON bar files under ``src`` not yet merged into the silver table at ``work``.
+
+    ``work`` holds three tables: ``state`` (exact sums and counts per symbol
+    and day), ``silver`` (the daily rows) and ``ledger`` (files merged so far).
+    Only the symbols the new files touch are recombined with their stored state
+    and rewritten; a file already in the ledger is skipped, so rerunning a
+    merge changes nothing.  Returns the silver table.
+    """
+    from tickbars.operators.rollups import combine_silver_state, finish_silver_state, silver_state
+    from tickbars.sources.tables import overwrite_symbols
+
+    bars = read_bars_json(spark, src).withColumn("file_path", F.col("_metadata.file_path"))
+    ledger = _merged_files(spark, f"{work}/ledger")
+    if ledger is not None:
+        bars = bars.join(ledger.select("file_path"), on="file_path", how="left_anti")
+    new_files = bars.select("file_path").distinct().checkpoint(eager=True)
+    if new_files.isEmpty():
+        return read_silver(spark, f"{work}/silver")
+    new_state = silver_state(with_trade_date(bars), scale)
+    state_path = f"{work}/state"
+    if ledger is not None:
+        touched = new_state.select("symbol").distinct()
+        old = spark.read.schema(SILVER_STATE_SCHEMA).parquet(state_path)
+        old = old.join(touched, old["symbol"].eqNullSafe(touched["symbol"]), "left_semi")
+        new_state = new_state.unionByName(old.select(*new_state.columns))
+    # Materialise: the rewrite must not read the folders it replaces.
+    combined = combine_silver_state(new_state).checkpoint(eager=True)
+    overwrite_symbols(combined, state_path)
+    overwrite_symbols(finish_silver_state(combined), f"{work}/silver")
+    new_files.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/ledger")
+    return read_silver(spark, f"{work}/silver")

@@ -53,12 +53,16 @@ def read_symbol(spark: SparkSession, path: str, schema: str, symbol: str,
     return read_table(spark, path, schema).where(F.col(partition_col) == F.lit(symbol))
 
 
+# Result CSV: a header, microsecond timestamps with offset, and text kept exactly
+# (the writer would otherwise trim padded symbols such as " QZNT").
+CSV_RESULT_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_results_csv(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Store result rows as CSV with a header; timestamps keep microseconds."""
-    (df.write.mode(mode).option("header", "true")
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+    """Store result rows as CSV (a structured window must be flattened first)."""
+    df.write.mode(mode).options(**CSV_RESULT_OPTIONS).csv(path)
 
 
 def read_results_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (spark.read.schema(schema).option("header", "true")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+    return spark.read.schema(schema).options(**CSV_RESULT_OPTIONS).csv(path)

@@ -55,14 +55,16 @@ def read_tick_log(spark: SparkSession, path: str | None = None, *, topic: str |
 def as_log_messages(values: DataFrame, topic: str, value: str = "value") -> DataFrame:
     """Shape a column of payload bytes as unkeyed log messages of ``topic``.
 
-    The log stamps each message with the time it accepts it.  Partition and
-    offset are the writing task and a position unique within one write.
+    The log stamps each message with the time it accepts it.  Partition is the
+    writing task; a batch write numbers messages uniquely within the write,
+    while a stream leaves positions to the log (NULL in the file transport).
     """
+    offset = F.lit(None).cast("bigint") if values.isStreaming else F.monotonically_increasing_id()
     return values.select(
         F.lit(None).cast("bigint").alias("msg_id"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        offset.alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(None).cast("binary").alias("key"),
         F.col(value).cast("binary").alias("value"))
