@@ -17,6 +17,17 @@ from tickbars.functions.timeparse import MAX_EPOCH_SECONDS, epoch_seconds_to_tim
 TICK_KEYS = ("symbol", "price", "timestamp")
 
 
+def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    Filters on columns derived from an expensive expression (a JSON parse) are
+    otherwise pushed below the projection by the optimizer and inline the
+    expression once per reference.  A one-element explode is a generator node,
+    which filters on its output cannot cross.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the payload text, its UTF-8 validity and its parsed JSON document.
 
@@ -25,9 +36,9 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = F.col(value).cast("string")
     valid = F.is_valid_utf8(text)
-    return (df.withColumn("_valid_utf8", F.coalesce(valid, F.lit(False)))
-              .withColumn("_text", F.when(valid, text))
-              .withColumn("_doc", J.parse(F.col("_text"))))
+    out = (df.withColumn("_valid_utf8", F.coalesce(valid, F.lit(False)))
+             .withColumn("_text", F.when(valid, text)))
+    return evaluate_once(out, "_doc", J.parse(F.col("_text")))
 
 
 def with_tick_fields(df: DataFrame) -> DataFrame:
@@ -39,21 +50,29 @@ def with_tick_fields(df: DataFrame) -> DataFrame:
     (a non-null string symbol, a numeric price and an event time).
     """
     doc = F.col("_doc")
-    out = (df.withColumn("_is_object", J.is_object(doc))
-             .withColumn("_symbol_v", J.field(doc, "symbol"))
-             .withColumn("_price_v", J.field(doc, "price"))
-             .withColumn("_ts_v", J.field(doc, "timestamp")))
-    has_keys = (F.col("_is_object") & F.col("_symbol_v").isNotNull()
-                & F.col("_price_v").isNotNull() & F.col("_ts_v").isNotNull())
-    seconds = J.as_decimal(F.col("_ts_v"))
-    out = (out.withColumn("is_tick", F.coalesce(has_keys, F.lit(False)))
-              .withColumn("symbol", F.when(F.col("is_tick"), J.as_string(F.col("_symbol_v"))))
-              .withColumn("price", F.when(F.col("is_tick"), J.as_double(F.col("_price_v"))))
-              .withColumn("ts_seconds", F.when(F.col("is_tick"), seconds))
-              .withColumn("event_time", epoch_seconds_to_timestamp(F.col("ts_seconds"))))
-    usable = (F.col("is_tick") & F.col("symbol").isNotNull() & F.col("price").isNotNull()
-              & F.col("event_time").isNotNull())
-    return out.withColumn("usable", F.coalesce(usable, F.lit(False)))
+    symbol_v, price_v, ts_v = J.field(doc, "symbol"), J.field(doc, "price"), J.field(doc, "timestamp")
+    members = evaluate_once(df, "_m", F.struct(
+        J.is_object(doc).alias("is_object"), symbol_v.alias("symbol_v"), price_v.alias("price_v"),
+        ts_v.alias("ts_v")))
+    m = F.col("_m")
+    has_keys = (m["is_object"] & m["symbol_v"].isNotNull() & m["price_v"].isNotNull()
+                & m["ts_v"].isNotNull())
+    is_tick = F.coalesce(has_keys, F.lit(False))
+    seconds = F.when(is_tick, J.as_decimal(m["ts_v"]))
+    event_time = epoch_seconds_to_timestamp(seconds)
+    symbol = F.when(is_tick, J.as_string(m["symbol_v"]))
+    price = F.when(is_tick, J.as_double(m["price_v"]))
+    usable = F.coalesce(is_tick & symbol.isNotNull() & price.isNotNull() & event_time.isNotNull(),
+                        F.lit(False))
+    decoded = evaluate_once(members, "_f", F.struct(
+        is_tick.alias("is_tick"), symbol.alias("symbol"), price.alias("price"),
+        seconds.alias("ts_seconds"), event_time.alias("event_time"), usable.alias("usable")))
+    return decoded.select(
+        *[c for c in df.columns if c not in ("is_tick", "symbol", "price", "ts_seconds", "event_time", "usable")],
+        F.col("_m.is_object").alias("_is_object"), F.col("_m.symbol_v").alias("_symbol_v"),
+        F.col("_m.price_v").alias("_price_v"), F.col("_m.ts_v").alias("_ts_v"),
+        *[F.col(f"_f.{c}").alias(c) for c in ("is_tick", "symbol", "price", "ts_seconds", "event_time",
+                                              "usable")])
 
 
 def decode_messages(log: DataFrame, value: str = "value") -> DataFrame:

@@ -16,6 +16,7 @@ from tickbars import schemas
 from tickbars.functions import ticks as T
 from tickbars.session import use_utc
 from tickbars.sources.quotes import read_quote_responses
+from tickbars.sources.scan import spread_small_scan
 from tickbars.sources.tick_log import read_tick_log
 
 TICK_LOG = "tick_messages"
@@ -31,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 def tick_log(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC) -> DataFrame:
     """The landed log's messages of ``topic`` (all topics for None)."""
     use_utc(spark)
-    return read_tick_log(spark, table_path(data_dir, TICK_LOG), topic=topic)
+    return spread_small_scan(read_tick_log(spark, table_path(data_dir, TICK_LOG), topic=topic))
 
 
 def tick_log_stream(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC,
@@ -68,9 +69,9 @@ def quote_responses(spark: SparkSession, data_dir: str, tickers=None) -> DataFra
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, CSV_LINES))
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, CSV_LINES)))
 
 
 def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, JSON_LINES))
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, JSON_LINES)))

@@ -1,0 +1,21 @@
+"""Scan-side parallelism for feeds landed in few large files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when a batch scan yields fewer splits than cores.
+
+    Parsing JSON payloads is the costly step of every tick report; a log landed
+    as one or two files would otherwise parse in one or two tasks.  A scan of
+    many files already has at least as many splits as cores and is left alone,
+    so large inputs pay no extra shuffle.  Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
