@@ -20,6 +20,17 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL keys match each other (NULL is a group too)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
 def prefix_max_before(df: DataFrame, *, group: Sequence[str], order: Sequence[str], bucket: Column,
                       value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest non-NULL ``value`` among rows strictly before each row.
@@ -35,7 +46,7 @@ def prefix_max_before(df: DataFrame, *, group: Sequence[str], order: Sequence[st
     summary = staged.groupBy(*group, "_bucket").agg(F.max(value).alias("_bucket_max"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*group, "_bucket", F.max("_bucket_max").over(earlier).alias("_carried"))
-    joined = local.join(carried, on=[*group, "_bucket"], how="left")
+    joined = _join_null_safe(local, carried, [*group, "_bucket"])
     return joined.withColumn(out, F.greatest("_local_before", "_carried")) \
         .drop("_bucket", "_local_before", "_carried")
 
@@ -56,7 +67,7 @@ def with_previous(df: DataFrame, *, group: Sequence[str], order: Sequence[str],
         F.max_by(F.struct(*values), F.struct(*_cols(order))).alias("_last"))
     by_bucket = Window.partitionBy(*group).orderBy("_bucket")
     carried = last.select(*group, "_bucket", F.lag("_last").over(by_bucket).alias("_carried"))
-    joined = local.join(carried, on=[*group, "_bucket"], how="left")
+    joined = _join_null_safe(local, carried, [*group, "_bucket"])
     first = F.col("_rn") == 1
     out = joined.withColumn("has_previous", ~first | F.col("_carried").isNotNull())
     for v in values:
