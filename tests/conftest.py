@@ -33,7 +33,7 @@ def small_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    path = os.path.join(data_root, "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the data folder")
     return path
