@@ -29,10 +29,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def tick_log(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC) -> DataFrame:
-    """The landed log's messages of ``topic`` (all topics for None)."""
+def tick_log(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC,
+             spread: bool = True) -> DataFrame:
+    """The landed log's messages of ``topic`` (all topics for None).
+
+    ``spread`` spreads a log landed in few files over all cores before payloads
+    are parsed; plain reads leave it off.
+    """
     use_utc(spark)
-    return spread_small_scan(read_tick_log(spark, table_path(data_dir, TICK_LOG), topic=topic))
+    log = read_tick_log(spark, table_path(data_dir, TICK_LOG), topic=topic)
+    return spread_small_scan(log) if spread else log
 
 
 def tick_log_stream(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC,

@@ -112,7 +112,7 @@ def tick_log_range_read(spark: SparkSession, data_dir: str, start: str = "2025-0
 
     The range filter reaches the Parquet scan; payloads are returned untouched.
     """
-    log = landed.tick_log(spark, data_dir)
+    log = landed.tick_log(spark, data_dir, spread=False)
     in_range = (F.col("timestamp") >= F.lit(start).cast("timestamp")) & \
                (F.col("timestamp") < F.lit(end).cast("timestamp"))
     return log.where(in_range).select("partition", "offset", "timestamp", "value")
@@ -120,7 +120,7 @@ def tick_log_range_read(spark: SparkSession, data_dir: str, start: str = "2025-0
 
 def tick_log_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log partition: message count, offset range and gaps, log-time range, NULL values."""
-    log = landed.tick_log(spark, data_dir)
+    log = landed.tick_log(spark, data_dir, spread=False)
     out = log.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_messages"), F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"), F.min("timestamp").alias("first_time"),
