@@ -49,3 +49,22 @@ def test_late_ticks_are_dropped_and_windows_emitted_once(spark):
                                             options={"recursiveFileLookup": "true"}),
                               f"{work}/windows", f"{work}/cp")
     assert read_moving_average_csv(spark, f"{work}/windows").count() == 10
+
+
+def test_strict_rule_drops_late_ticks_whole(spark):
+    from tickbars.plans.landed import usable
+    from tickbars.streaming.late_ticks import read_strict_moving_average, run_strict_moving_average
+    landing, work = scratch_dir(spark, "test_strict"), scratch_dir(spark, "test_strict_out")
+    # A tick 30 s before the watermark: Spark's window rule would still count it in
+    # windows that end after the watermark; the strict rule drops it whole.
+    files = FILES + [[(1290, 70)], [(1150, 5)]]
+    for i, ticks in enumerate(files):
+        land(spark, landing, i, ticks)
+    log = read_tick_log(spark, landing, streaming=True, max_files_per_trigger=1,
+                        options={"recursiveFileLookup": "true"})
+    run_strict_moving_average(usable(T.decode_messages(log)), f"{work}/out", f"{work}/state")
+    got = read_strict_moving_average(spark, f"{work}/out").collect()
+    assert all(r["avg_price"] != 5 and r["n_ticks"] >= 1 for r in got)
+    assert len(got) == len({(r["symbol"], r["window_start"]) for r in got})
+    starts = {(r["window_start"] - dt.datetime(2024, 1, 1)).total_seconds() // 60: r for r in got}
+    assert starts[0]["n_ticks"] == 3 and starts[5]["avg_price"] == 30.0

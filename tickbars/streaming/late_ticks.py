@@ -1,0 +1,99 @@
+"""Moving averages that drop a late tick whole, against the watermark of all earlier batches.
+
+Spark's streaming aggregate checks lateness per window and against the
+watermark of the batch before the previous one.  This job applies the stricter
+rule used for the per-day replays instead:
+
+* before micro-batch ``k`` the watermark ``W`` is the greatest event time of
+  every earlier batch's ticks (late ones included) minus the lateness;
+* a tick of batch ``k`` at or before ``W`` is dropped from all its windows;
+* after the batch, windows ending at or before the new watermark are closed
+  and appended to the output once.
+
+The state between batches is two small tables written per batch id: the open
+windows' exact partial sums and the newest event time.  A replayed batch reads
+the previous batch's state and overwrites its own outputs, so the result is
+exactly-once although ``foreachBatch`` itself runs at least once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickbars import schemas
+from tickbars.operators.measures import exact_sum
+from tickbars.operators.windows import LENGTH, SLIDE
+from tickbars.sources.tables import CSV_RESULT_OPTIONS
+from tickbars.streaming.runner import drain
+
+PARTIAL_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
+                  "sum_price DECIMAL(38,6), n_ticks BIGINT")
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:  # the first batch has no earlier state
+        return None
+
+
+def _window_partials(ticks: DataFrame, length: str, slide: str) -> DataFrame:
+    grouped = ticks.groupBy("symbol", F.window("event_time", length, slide).alias("w"))
+    out = grouped.agg(exact_sum("price").alias("sum_price"), F.count(F.lit(1)).alias("n_ticks"))
+    return out.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      F.col("sum_price").cast("decimal(38,6)").alias("sum_price"), "n_ticks")
+
+
+def batch_processor(work: str, out: str, lateness_seconds: int = 120, length: str = LENGTH,
+                    slide: str = SLIDE):
+    """The ``foreachBatch`` function applying the per-batch watermark rule."""
+    lateness = F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+
+    def process(ticks: DataFrame, batch_id: int) -> None:
+        spark = ticks.sparkSession
+        clock = _read_or_none(spark, f"{work}/clock/batch_id={batch_id - 1}", "newest TIMESTAMP")
+        newest_before = clock.first()["newest"] if clock is not None else None
+        kept = ticks
+        if newest_before is not None:
+            kept = ticks.where(F.col("event_time") > F.lit(newest_before) - lateness)
+        partials = _window_partials(kept, length, slide)
+        open_before = _read_or_none(spark, f"{work}/open/batch_id={batch_id - 1}", PARTIAL_SCHEMA)
+        if open_before is not None:
+            partials = partials.unionByName(open_before)
+        combined = partials.groupBy("symbol", "window_start", "window_end").agg(
+            F.sum("sum_price").alias("sum_price"), F.sum("n_ticks").alias("n_ticks")).persist()
+        batch_newest = ticks.agg(F.max("event_time")).first()[0]
+        newest = max([t for t in (newest_before, batch_newest) if t is not None], default=None)
+        if newest is None:
+            closed = combined.limit(0)
+            still_open = combined
+        else:
+            cutoff = F.lit(newest) - lateness
+            closed = combined.where(F.col("window_end") <= cutoff)
+            still_open = combined.where(F.col("window_end") > cutoff)
+        mean = (F.col("sum_price").cast("double") / F.col("n_ticks")).alias("avg_price")
+        (closed.select("symbol", "window_start", "window_end", mean, F.col("n_ticks").cast("bigint"))
+               .write.mode("overwrite").options(**CSV_RESULT_OPTIONS).csv(f"{out}/batch_id={batch_id}"))
+        still_open.select(*[F.col(c) for c in ("symbol", "window_start", "window_end")],
+                          F.col("sum_price").cast("decimal(38,6)"), F.col("n_ticks").cast("bigint")) \
+            .write.mode("overwrite").parquet(f"{work}/open/batch_id={batch_id}")
+        spark.createDataFrame([(newest,)], "newest TIMESTAMP").write.mode("overwrite") \
+            .parquet(f"{work}/clock/batch_id={batch_id}")
+        combined.unpersist()
+
+    return process
+
+
+def run_strict_moving_average(ticks: DataFrame, out: str, work: str, lateness_seconds: int = 120,
+                              trigger=None, **window_args):
+    """Drain a tick stream (``symbol, price, event_time``) into closed windows under ``out``."""
+    writer = (ticks.select("symbol", "price", "event_time").writeStream
+              .option("checkpointLocation", f"{work}/checkpoint")
+              .foreachBatch(batch_processor(work, out, lateness_seconds, **window_args)))
+    return drain(writer, trigger)
+
+
+def read_strict_moving_average(spark: SparkSession, out: str) -> DataFrame:
+    df = spark.read.schema(schemas.MOVING_AVERAGE).options(**CSV_RESULT_OPTIONS).csv(out)
+    return df.select("symbol", "window_start", "window_end", "avg_price", "n_ticks")

@@ -3,8 +3,7 @@
 The log is read from its earliest message; non-tick payloads are routed to a
 side table; ticks need a string symbol, a numeric price and an event time.
 The moving-average stream uses a 2-minute event-time watermark and emits each
-window once, when the watermark passes its end; ticks for windows already
-closed are dropped as late.  The watermark is global, so one far-future stamp
+window once, when the watermark passes its end.  The watermark is global, so one far-future stamp
 closes every symbol's windows: such clocks are reported by the skew report.
 """
 
@@ -29,7 +28,13 @@ LATENESS = "2 minutes"
 
 def moving_average_stream(ticks: DataFrame, *, lateness: str = LATENESS, length: str = LENGTH,
                           slide: str = SLIDE, exact_scale: int | None = EXACT_SCALE) -> DataFrame:
-    """Sliding-window mean price per symbol on a tick stream, closed by a watermark."""
+    """Sliding-window mean price per symbol on a tick stream, closed by a watermark.
+
+    Spark's own semantics: a window is emitted once, when the watermark passes
+    its end; a late tick is dropped from windows that already closed.  For the
+    stricter rule that drops a late tick from all its windows, see
+    :mod:`tickbars.streaming.late_ticks`.
+    """
     return sliding_mean(ticks.withWatermark("event_time", lateness), "event_time", "price",
                         length=length, slide=slide, exact_scale=exact_scale)
 
