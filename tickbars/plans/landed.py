@@ -42,11 +42,16 @@ def tick_log(spark: SparkSession, data_dir: str, topic: str | None = schemas.TIC
 
 
 def tick_log_stream(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed log read as a stream from its earliest message."""
+                    max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
+    """The landed log read as a stream from its earliest message.
+
+    The landed log is a few large files, so each micro-batch is spread over all
+    cores before payloads are parsed (``spread=False`` keeps the file splits).
+    """
     use_utc(spark)
-    return read_tick_log(spark, data_dir, topic=topic, streaming=True,
-                         file_glob=f"{TICK_LOG}.parquet", max_files_per_trigger=max_files_per_trigger)
+    log = read_tick_log(spark, data_dir, topic=topic, streaming=True,
+                        file_glob=f"{TICK_LOG}.parquet", max_files_per_trigger=max_files_per_trigger)
+    return log.repartition(spark.sparkContext.defaultParallelism) if spread else log
 
 
 def decoded_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

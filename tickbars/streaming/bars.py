@@ -37,7 +37,7 @@ def run_bronze_stream(spark: SparkSession, src: str, dst: str, checkpoint: str,
 
 
 def silver_stream_writer(spark: SparkSession, src: str, changes: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 1):
+                         max_files_per_trigger: int | None = None):
     bars = read_bars_json(spark, src, streaming=True, max_files_per_trigger=max_files_per_trigger)
     return changelog_writer(silver_rows(bars), changes, checkpoint)
 
@@ -55,6 +55,6 @@ def current_silver(spark: SparkSession, work: str) -> DataFrame:
 
 
 def silver_stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep silver current from JSON bar files arriving as a stream (one file per trigger)."""
+    """Keep silver current from JSON bar files arriving as a stream."""
     src = land_json_files(spark, data_dir)
     return run_silver_stream(spark, src, scratch_dir(spark, "silver_stream"))
