@@ -121,3 +121,48 @@ def tick_publish_bounded(spark: SparkSession, data_dir: str, n: int = TICKS_PER_
     value = T.encode_tick(F.col("ticker"), F.col("price"), F.col("timestamp"))
     write_tick_log(as_log_messages(picked.select(value.alias("value")), schemas.TICK_TOPIC), log_dir)
     return picked
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).
+_CLASSIFIED_QUOTES_SQL = """
+WITH parsed AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body END AS doc
+    FROM quote_responses
+), objects AS (
+    SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_object
+    FROM parsed
+), classified AS (
+    SELECT *,
+           coalesce(json_type(CASE WHEN is_object THEN doc END, '$.c') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                    AND json_type(CASE WHEN is_object THEN doc END, '$.t') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'),
+                    false) AS is_quote
+    FROM objects
+)
+SELECT *,
+       CASE WHEN is_quote THEN NULL
+            WHEN body IS NULL THEN 'no_response'
+            WHEN NOT is_object THEN 'not_json'
+            WHEN json_exists(CASE WHEN is_object THEN doc END, '$.error') THEN 'error'
+            ELSE 'missing_field' END AS reason
+FROM classified
+"""
+
+FAILED_QUOTES_SQL = f"""
+SELECT response_id, ticker, requested_at, http_status, reason
+FROM ({_CLASSIFIED_QUOTES_SQL})
+WHERE NOT is_quote
+"""
+
+QUOTE_OUTCOMES_PER_TICKER_SQL = f"""
+SELECT ticker,
+       count(*) AS n_polls,
+       count(*) FILTER (WHERE is_quote) AS n_quotes,
+       count(*) FILTER (WHERE is_quote AND CAST(json_extract(CASE WHEN is_quote THEN doc END, '$.c') AS DOUBLE) = 0)
+           AS n_zero,
+       count(*) FILTER (WHERE reason = 'no_response') AS n_no_response,
+       count(*) FILTER (WHERE reason = 'not_json') AS n_not_json,
+       count(*) FILTER (WHERE reason = 'error') AS n_error,
+       count(*) FILTER (WHERE reason = 'missing_field') AS n_missing_field
+FROM ({_CLASSIFIED_QUOTES_SQL})
+GROUP BY ticker
+"""

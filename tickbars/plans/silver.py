@@ -173,3 +173,12 @@ def merge_silver(spark: SparkSession, src: str, work: str, scale: int = EXACT_SC
     overwrite_symbols(finish_silver_state(combined), f"{work}/silver")
     new_files.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/ledger")
     return read_silver(spark, f"{work}/silver")
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).
+CORRUPT_JSON_LINES_SQL = """
+SELECT source_file, line
+FROM json_bar_lines
+WHERE NOT regexp_matches(line, '^\\s*$')
+  AND NOT coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false)
+"""

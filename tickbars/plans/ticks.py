@@ -201,3 +201,28 @@ def tick_console(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = landed.decoded_ticks(spark, data_dir)
     route = F.when(F.col("is_tick"), F.lit("tick")).otherwise(F.lit("raw"))
     return decoded.select("msg_id", route.alias("route"), T.display_line().alias("line"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) for reports whose
+# result plain SQL states exactly.
+PARTITION_REPORT_SQL = """
+SELECT partition,
+       count(*) AS n_messages,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS n_missing_offsets,
+       min("timestamp") AS first_time,
+       max("timestamp") AS last_time,
+       count(*) FILTER (WHERE value IS NULL) AS n_null_values
+FROM tick_messages
+WHERE topic = 'price_ticks'
+GROUP BY partition
+"""
+
+LOG_RANGE_SQL = """
+SELECT partition, "offset", "timestamp", value
+FROM tick_messages
+WHERE topic = 'price_ticks'
+  AND "timestamp" >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
+  AND "timestamp" < TIMESTAMPTZ '2025-03-11 00:00:00+00'
+"""
