@@ -226,3 +226,72 @@ WHERE topic = 'price_ticks'
   AND "timestamp" >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
   AND "timestamp" < TIMESTAMPTZ '2025-03-11 00:00:00+00'
 """
+
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+
+# Usable ticks: UTF-8 JSON objects with a string symbol, a numeric price and a
+# numeric timestamp below 10^12 (epoch seconds, kept to the microsecond).
+USABLE_TICKS_SQL = f"""
+WITH messages AS (
+    SELECT msg_id, "timestamp" AS log_time, value, try(decode(value)) AS text
+    FROM tick_messages
+    WHERE topic = 'price_ticks'
+), documents AS (
+    SELECT *, CASE WHEN json_valid(text) THEN text END AS doc FROM messages
+), objects AS (
+    SELECT *, CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS obj FROM documents
+), typed AS (
+    SELECT msg_id, log_time, value,
+           CASE WHEN json_type(obj, '$.symbol') = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS symbol,
+           CASE WHEN json_type(obj, '$.price') IN {_NUMBER_TYPES}
+                THEN TRY_CAST(json_extract(obj, '$.price') AS DOUBLE) END AS price,
+           CASE WHEN json_type(obj, '$.timestamp') IN {_NUMBER_TYPES}
+                THEN TRY_CAST(json_extract(obj, '$.timestamp') AS DECIMAL(38, 6)) END AS seconds
+    FROM objects
+)
+SELECT msg_id, log_time, value, symbol, price,
+       make_timestamp(CAST(seconds * 1000000 AS BIGINT)) AS event_time
+FROM typed
+WHERE symbol IS NOT NULL AND price IS NOT NULL AND seconds IS NOT NULL AND abs(seconds) < 1000000000000
+"""
+
+TICK_DEDUP_SQL = f"""
+SELECT symbol, event_time, price, min(msg_id) AS first_msg_id, count(*) AS copies
+FROM ({USABLE_TICKS_SQL})
+GROUP BY symbol, event_time, price
+"""
+
+LATEST_TICK_PRICE_SQL = f"""
+SELECT symbol, event_time, price, msg_id
+FROM ({USABLE_TICKS_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, msg_id DESC) = 1
+"""
+
+CLOCK_SKEW_SQL = f"""
+SELECT msg_id, symbol, event_time, CAST(log_time AS TIMESTAMP) AS log_time,
+       (epoch_us(event_time) - epoch_us(log_time)) / 1000000.0 AS skew_seconds
+FROM ({USABLE_TICKS_SQL})
+WHERE event_time > CAST(log_time AS TIMESTAMP)
+"""
+
+TICK_DAILY_ROLLUP_SQL = f"""
+SELECT symbol, CAST(event_time AS DATE) AS date,
+       CAST(sum(CAST(price AS DECIMAL(28, 6))) AS DOUBLE) / count(price) AS avg_price,
+       max(price) AS high_price, min(price) AS low_price, count(*) AS n_ticks
+FROM ({USABLE_TICKS_SQL})
+GROUP BY ALL
+"""
+
+MOVING_AVERAGE_SQL = f"""
+WITH ticks AS ({USABLE_TICKS_SQL}),
+windows AS (
+    SELECT symbol, price,
+           time_bucket(INTERVAL 1 MINUTE, event_time) - INTERVAL 1 MINUTE * k AS window_start
+    FROM ticks, range(5) AS r(k)
+)
+SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       CAST(sum(CAST(price AS DECIMAL(28, 6))) AS DOUBLE) / count(price) AS avg_price,
+       count(*) AS n_ticks
+FROM windows
+GROUP BY symbol, window_start
+"""
