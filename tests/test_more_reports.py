@@ -118,3 +118,30 @@ def test_streams_equal_their_batch_reports(spark, small_dir):
             landed.usable_ticks(spark, small_dir).select(*ST.TICK_TABLE_COLUMNS))
     pyref.assert_same_rows([tuple(r) for r in SB.silver_stream_update(spark, small_dir).collect()],
                            [tuple(r) for r in silver.silver_daily(spark, small_dir).collect()], 2)
+
+
+def test_timestamp_forms_and_symbol_skew(spark, small_dir):
+    import json as _json
+    from decimal import Decimal as _D
+    from test_bar_quote_reports import iso
+    per_file = defaultdict(Counter)
+    for r in landed.json_lines(spark, small_dir).collect():
+        try:
+            doc = _json.loads(r["line"], parse_float=_D)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        ts = doc.get("timestamp")
+        kind = ("n_missing" if ts is None else "n_number" if pyref.is_number(ts)
+                else ("n_text_ok" if iso(ts) else "n_text_bad") if isinstance(ts, str) else "other")
+        per_file[r["source_file"]][kind] += 1
+        per_file[r["source_file"]]["n_records"] += 1
+    expect = [(f, c["n_records"], c["n_text_ok"], c["n_text_bad"], c["n_number"], c["n_missing"])
+              for f, c in per_file.items()]
+    pyref.assert_same_rows([tuple(r) for r in silver.json_bar_timestamp_forms(spark, small_dir).collect()],
+                           expect, 1)
+    counts = Counter(r["symbol"] for r in csv_rows(spark, small_dir) if r["line_no"] > 1)
+    total = sum(counts.values())
+    expect = [(s, n, n / total, 1 + sum(m > n for m in counts.values())) for s, n in counts.items()]
+    pyref.assert_same_rows([tuple(r) for r in bronze.bronze_symbol_skew(spark, small_dir).collect()], expect, 1)

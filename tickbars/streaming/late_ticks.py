@@ -49,11 +49,18 @@ def batch_processor(work: str, out: str, lateness_seconds: int = 120, length: st
                     slide: str = SLIDE):
     """The ``foreachBatch`` function applying the per-batch watermark rule."""
     lateness = F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-
-    def process(ticks: DataFrame, batch_id: int) -> None:
-        spark = ticks.sparkSession
-        clock = _read_or_none(spark, f"{work}/clock/batch_id={batch_id - 1}", "newest TIMESTAMP")
-        newest_before = clock.first()["newest"] if clock is not None else None
+    # The newest event time after each batch, remembered between batches of this
+    # run; a restarted job reads it back from the clock table.
+    newest_after: dict[int, object] = {}
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ticks = batch.persist()
+        if batch_id - 1 in newest_after:
+            newest_before = newest_after[batch_id - 1]
+        else:
+            clock = _read_or_none(spark, f"{work}/clock/batch_id={batch_id - 1}", "newest TIMESTAMP")
+            newest_before = clock.first()["newest"] if clock is not None else None
         kept = ticks
         if newest_before is not None:
             kept = ticks.where(F.col("event_time") > F.lit(newest_before) - lateness)
@@ -80,7 +87,9 @@ def batch_processor(work: str, out: str, lateness_seconds: int = 120, length: st
             .write.mode("overwrite").parquet(f"{work}/open/batch_id={batch_id}")
         spark.createDataFrame([(newest,)], "newest TIMESTAMP").write.mode("overwrite") \
             .parquet(f"{work}/clock/batch_id={batch_id}")
+        newest_after[batch_id] = newest
         combined.unpersist()
+        ticks.unpersist()
 
     return process
 
