@@ -141,26 +141,33 @@ def _merged_files(spark: SparkSession, ledger: str) -> DataFrame | None:
         return None
 
 
+def list_files(spark: SparkSession, src: str) -> DataFrame:
+    """Paths of the data files under ``src`` (file contents are not read)."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
+    return listing.select(F.col("path").alias("file_path"))
+
+
 def merge_silver(spark: SparkSession, src: str, work: str, scale: int = EXACT_SCALE) -> DataFrame:
     """Merge JSON bar files under ``src`` not yet merged into the silver table at ``work``.
 
     ``work`` holds three tables: ``state`` (exact sums and counts per symbol
     and day), ``silver`` (the daily rows) and ``ledger`` (files merged so far).
-    Only the symbols the new files touch are recombined with their stored state
-    and rewritten; a file already in the ledger is skipped, so rerunning a
-    merge changes nothing.  Returns the silver table.
+    Only files missing from the ledger are read, and only the symbols they touch
+    are recombined with their stored state and rewritten; rerunning a merge over
+    the same files changes nothing.  Returns the silver table.
     """
     from tickbars.operators.rollups import combine_silver_state, finish_silver_state, silver_state
     from tickbars.sources.tables import overwrite_symbols
 
-    bars = read_bars_json(spark, src).withColumn("file_path", F.col("_metadata.file_path"))
     ledger = _merged_files(spark, f"{work}/ledger")
+    candidates = list_files(spark, src)
     if ledger is not None:
-        bars = bars.join(ledger.select("file_path"), on="file_path", how="left_anti")
-    new_files = bars.select("file_path").distinct().checkpoint(eager=True)
-    if new_files.isEmpty():
+        candidates = candidates.join(ledger.select("file_path"), on="file_path", how="left_anti")
+    # One path per newly landed file: the batch of files this run reads.
+    paths = [r["file_path"] for r in candidates.collect()]
+    if not paths:
         return read_silver(spark, f"{work}/silver")
-    new_state = silver_state(with_trade_date(bars), scale)
+    new_state = silver_state(with_trade_date(read_bars_json(spark, paths)), scale)
     state_path = f"{work}/state"
     if ledger is not None:
         touched = new_state.select("symbol").distinct()
@@ -171,7 +178,8 @@ def merge_silver(spark: SparkSession, src: str, work: str, scale: int = EXACT_SC
     combined = combine_silver_state(new_state).checkpoint(eager=True)
     overwrite_symbols(combined, state_path)
     overwrite_symbols(finish_silver_state(combined), f"{work}/silver")
-    new_files.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/ledger")
+    merged = spark.createDataFrame([(p,) for p in paths], "file_path STRING")
+    merged.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(f"{work}/ledger")
     return read_silver(spark, f"{work}/silver")
 
 
