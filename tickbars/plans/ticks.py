@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tickbars import schemas
 from tickbars.functions import ticks as T
 from tickbars.functions.timeparse import seconds_between, timestamp_to_epoch_text
+from tickbars.operators.measures import mean
 from tickbars.operators.ordered import latest_by, prefix_max_before
 from tickbars.operators.rollups import minute_bars, tick_daily_rollup as _tick_daily_rollup
 from tickbars.operators.windows import closed_windows, moving_average as _moving_average
 from tickbars.plans import landed
-from tickbars.session import scratch_dir
+from tickbars.session import checkpoint_root, scratch_dir
 from tickbars.sources.tick_log import as_log_messages, read_tick_log, write_tick_log
 
 # Means are exact (DECIMAL sums) so results do not depend on task layout.
@@ -47,9 +48,19 @@ def latest_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     the 2-minute lateness allowance.
     """
     ticks = landed.usable_ticks(spark, data_dir)
-    newest = ticks.agg(F.max("event_time")).scalar()
-    windows = closed_windows(_moving_average(ticks, exact_scale=EXACT_SCALE), newest, LATENESS_SECONDS)
-    return latest_by(windows, group=["symbol"], order=["window_start"],
+    grouped = ticks.groupBy("symbol", F.window("event_time", "5 minutes", "1 minute").alias("w"))
+    windows = grouped.agg(mean("price", EXACT_SCALE).alias("avg_price"), F.count(F.lit(1)).alias("n_ticks"),
+                          F.max("event_time").alias("_newest")).select(
+        "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "avg_price", "n_ticks", "_newest")
+    # Materialise the window table once (a reliable checkpoint in the shared
+    # folder): both the newest event time and the answer come from it, so the
+    # log is decoded once.
+    checkpoint_root(spark)
+    windows = windows.checkpoint(eager=True)
+    newest = windows.agg(F.max("_newest")).scalar()
+    closed = closed_windows(windows, newest, LATENESS_SECONDS)
+    return latest_by(closed, group=["symbol"], order=["window_start"],
                      values=["window_start", "window_end", "avg_price", "n_ticks"])
 
 
@@ -168,7 +179,9 @@ def tick_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks, then symbols.
     """
     decoded = landed.decoded_ticks(spark, data_dir).where("usable")
-    same_bytes = decoded.groupBy("symbol", "event_time", "price", "value").agg(
+    # Payloads are compared by their SHA-256 digest: a 32-byte key crosses the
+    # shuffle instead of the payload itself (notes make some payloads kilobytes).
+    same_bytes = decoded.groupBy("symbol", "event_time", "price", F.sha2("value", 256).alias("_digest")).agg(
         F.count(F.lit(1)).alias("_n"))
     distinct = same_bytes.groupBy("symbol", "event_time", "price").agg(
         F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_copies"))
