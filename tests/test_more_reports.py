@@ -145,3 +145,37 @@ def test_timestamp_forms_and_symbol_skew(spark, small_dir):
     total = sum(counts.values())
     expect = [(s, n, n / total, 1 + sum(m > n for m in counts.values())) for s, n in counts.items()]
     pyref.assert_same_rows([tuple(r) for r in bronze.bronze_symbol_skew(spark, small_dir).collect()], expect, 1)
+
+
+def test_feed_close_drift(spark, small_dir):
+    csv_close, json_close = defaultdict(list), defaultdict(list)
+    for r in csv_rows(spark, small_dir):
+        if r["line_no"] > 1 and None not in (r["symbol"], r["event_timestamp"], r["close"]):
+            csv_close[(r["symbol"], r["event_timestamp"].date())].append(r["close"])
+    for r in json_records(spark, small_dir):
+        if None not in (r["symbol"], r["date"], r["close"]):
+            json_close[(r["symbol"], r["date"])].append(r["close"])
+    expect = []
+    for k in set(csv_close) & set(json_close):
+        c, j = sum(csv_close[k]) / len(csv_close[k]), sum(json_close[k]) / len(json_close[k])
+        expect.append((*k, c, j, len(csv_close[k]), len(json_close[k]), j - c, (j - c) / c if c else None))
+    pyref.assert_same_rows([tuple(r) for r in feeds.feed_close_drift(spark, small_dir).collect()], expect, 2)
+
+
+def test_quote_staleness_report(spark, small_dir):
+    ages = defaultdict(list)
+    for r in landed.quote_responses(spark, small_dir).collect():
+        ok, _, t, _ = pyref.quote(r["body"])
+        if ok and t > 0:
+            asked = r["requested_at"].replace(tzinfo=None)
+            ages[(r["ticker"], asked.date())].append((asked - pyref.EPOCH).total_seconds() - t)
+    got = {(r[0], r[1]): r for r in quotes.quote_staleness_report(spark, small_dir).collect()}
+    assert set(got) == set(ages)
+    for k, values in ages.items():
+        values.sort()
+        row = got[k]
+        assert row["n_quotes"] == len(values) and pyref.close(row["max_age_seconds"], values[-1], 1e-6)
+        for q, col in ((0.5, "p50_age_seconds"), (0.95, "p95_age_seconds")):
+            target = math.ceil(q * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[col]) < 1e-6]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(values) + 1

@@ -45,3 +45,48 @@ def symbol_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per (canonical, spelling, feed) from here on: small enough for a window.
     distinct = F.size(F.collect_set("spelling").over(Window.partitionBy("canonical")))
     return spellings.withColumn("_n", distinct).where(F.col("_n") >= 2).drop("_n")
+
+
+def feed_close_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (symbol, UTC day) present in both bar feeds: mean close of each feed and the drift.
+
+    The CSV and JSON bar feeds should describe the same market; a day whose
+    mean closes disagree points at a broken file or a shifted time column.
+    Both feeds go through one aggregation (no join): exact sums per feed, then
+    ``drift = json - csv`` and ``rel_drift = drift / csv`` (NULL when csv is 0).
+    """
+    from tickbars.operators.measures import exact_sum
+
+    bars = csv_bars(spark, data_dir).select(
+        "symbol", F.to_date("event_timestamp").alias("date"), F.lit("csv").alias("feed"), "close")
+    recs = json_close_records(landed.json_lines(spark, data_dir)).select(
+        "symbol", "date", F.lit("json").alias("feed"), "close")
+    both = bars.unionByName(recs).where(
+        F.col("symbol").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull())
+    sums = both.groupBy("symbol", "date").agg(
+        exact_sum(F.when(F.col("feed") == "csv", F.col("close"))).alias("_s_csv"),
+        F.count_if(F.col("feed") == "csv").alias("n_csv"),
+        exact_sum(F.when(F.col("feed") == "json", F.col("close"))).alias("_s_json"),
+        F.count_if(F.col("feed") == "json").alias("n_json"))
+    out = sums.where((F.col("n_csv") > 0) & (F.col("n_json") > 0)).select(
+        "symbol", "date",
+        (F.col("_s_csv").cast("double") / F.col("n_csv")).alias("csv_close"),
+        (F.col("_s_json").cast("double") / F.col("n_json")).alias("json_close"),
+        "n_csv", "n_json")
+    drift = F.col("json_close") - F.col("csv_close")
+    return out.withColumn("drift", drift).withColumn(
+        "rel_drift", F.when(F.col("csv_close") != 0, drift / F.col("csv_close")))
+
+
+def json_close_records(lines: DataFrame) -> DataFrame:
+    """``symbol, date, close`` of every JSON bar record (close NULL unless a JSON number)."""
+    from tickbars.functions import jsonvalues as J
+    from tickbars.functions.bars import is_blank
+    from tickbars.functions.timeparse import trade_date
+
+    recs = lines.where(~is_blank(F.col("line"))).withColumn("_doc", J.parse(F.col("line")))
+    obj = J.is_object(F.col("_doc"))
+    return recs.select(
+        F.when(obj, F.try_variant_get(F.col("_doc"), "$.symbol", "string")).alias("symbol"),
+        trade_date(F.when(obj, F.try_variant_get(F.col("_doc"), "$.timestamp", "string"))).alias("date"),
+        F.when(obj, J.as_double(J.field(F.col("_doc"), "close"))).alias("close"))

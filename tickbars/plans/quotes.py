@@ -166,3 +166,21 @@ SELECT ticker,
 FROM ({_CLASSIFIED_QUOTES_SQL})
 GROUP BY ticker
 """
+
+
+def quote_staleness_report(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per ticker and UTC day of the poll: how old the quoted last trade is.
+
+    ``age_seconds = requested_at - t`` over quotes with a real trade time
+    (``t > 0``; unknown-ticker quotes carry 0).  Outside the session the same
+    trade is returned for hours, so a high median flags polls that only
+    re-read a stale quote.  Quantiles come from a mergeable sketch.
+    """
+    q = classified(spark, data_dir).where(F.col("is_quote") & (F.col("t") > 0))
+    age = (F.unix_micros("requested_at") - F.col("t") * F.lit(1_000_000)) / F.lit(1_000_000.0)
+    out = q.groupBy("ticker", F.to_date("requested_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.percentile_approx(age, [0.5, 0.95], accuracy).alias("_q"),
+        F.max(age).alias("max_age_seconds"))
+    return out.select("ticker", "date", "n_quotes", F.col("_q")[0].alias("p50_age_seconds"),
+                      F.col("_q")[1].alias("p95_age_seconds"), "max_age_seconds")
