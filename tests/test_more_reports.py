@@ -179,3 +179,42 @@ def test_quote_staleness_report(spark, small_dir):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[col]) < 1e-6]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(values) + 1
+
+
+def test_display_lines_over_the_log(spark, small_dir):
+    from decimal import Decimal as _D
+    lines = {r["msg_id"]: (r["route"], r["line"]) for r in P.tick_console(spark, small_dir).collect()}
+    for r in landed.tick_log(spark, small_dir, topic=None).collect():
+        if r["topic"] != "price_ticks":
+            continue
+        text, doc = pyref.decode(r["value"])
+        is_tick = isinstance(doc, dict) and all(k in doc for k in ("symbol", "price", "timestamp"))
+        route, line = lines[r["msg_id"]]
+        if not is_tick:
+            assert route == "raw" and line.startswith("Received: ")
+            if text is not None:
+                assert line == "Received: " + text
+            continue
+        s = doc["symbol"] if isinstance(doc["symbol"], str) else "None" if doc["symbol"] is None else str(doc["symbol"])
+        p = repr(float(doc["price"])) if pyref.is_number(doc["price"]) else "None"
+        t = doc["timestamp"]
+        if pyref.is_number(t):
+            t = format(_D(t), "f")
+            t = t.rstrip("0").rstrip(".") if "." in t else t
+        else:
+            t = "None"
+        assert (route, line) == ("tick", f"RECEIVED: {s} | ${p} | TS: {t}"), r["msg_id"]
+
+
+def test_single_symbol_reads(spark, small_dir):
+    lo, hi = dt.datetime(2025, 3, 10), dt.datetime(2025, 3, 15)
+    expect = sorted((r["event_timestamp"], r["open"], r["high"], r["low"], r["close"])
+                    for r in csv_rows(spark, small_dir)
+                    if r["line_no"] > 1 and r["symbol"] == "QZNT" and r["event_timestamp"]
+                    and lo <= r["event_timestamp"] < hi)
+    got = sorted(tuple(r) for r in bronze.bronze_symbol_read(spark, small_dir).collect())
+    assert got == expect
+    daily = {(r[1]): r for r in silver.silver_daily(spark, small_dir).collect() if r[0] == "QZNT"}
+    expect = sorted(tuple(v[1:]) for d, v in daily.items() if d is not None and lo.date() <= d <= dt.date(2025, 3, 14))
+    got = sorted(tuple(r) for r in silver.silver_symbol_read(spark, small_dir).collect())
+    assert got == expect

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tickbars import schemas
 from tickbars.functions import ticks as T
-from tickbars.operators.measures import mean
 from tickbars.operators.rollups import tick_daily_rollup
 from tickbars.operators.windows import LENGTH, SLIDE, sliding_mean
 from tickbars.plans import landed
@@ -147,9 +146,6 @@ def latest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(spark, f"{work}/changes", ["symbol"], ["event_time", "price", "msg_id"])
 
 
-def tick_mean(col: str):
-    return mean(col, EXACT_SCALE)
-
 
 LOG_COLUMNS = ("partition", "offset", "timestamp", "value")
 
