@@ -165,3 +165,20 @@ def test_bounded_ticks(spark):
     assert got == [("AAA", 1, 1), ("AAA", 2, 3), ("BBB", 1, 4)]
     assert bounded_quotes(q, 0).count() == 0
     assert bounded_quotes(q, 10).count() == 3
+
+
+def test_split_quotes_is_complementary(spark):
+    ok, failed = Q.split_quotes(quotes(spark))
+    assert sorted(r[0] for r in ok.select("response_id").collect()) == [1, 3, 4]
+    assert ok.count() + failed.count() == len(QUOTES)
+
+
+def test_result_csv_round_trip_keeps_text_exact(spark):
+    from tickbars.sources.tables import read_results_csv, write_results_csv
+    data = [(" QZNT", dt.datetime(2025, 3, 3, 14, 30), dt.datetime(2025, 3, 3, 14, 35), 1.25, 2),
+            ("0417", dt.datetime(1969, 12, 31, 23, 56), dt.datetime(1970, 1, 1, 0, 1), 0.0, 1),
+            ("a,b", dt.datetime(2025, 3, 3, 14, 30, 0, 250000), dt.datetime(2025, 3, 3, 14, 35), 1e-05, 3)]
+    df = spark.createDataFrame(data, schemas.MOVING_AVERAGE)
+    out = scratch_dir(spark, "test_csv_out")
+    write_results_csv(df, out)
+    assert rows(read_results_csv(spark, out, schemas.MOVING_AVERAGE)) == rows(df)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars import schemas
-from tickbars.functions import jsonvalues as J
 from tickbars.functions.timeparse import iso_timestamp
 
 # CSV reader options: a header line, permissive parsing, text kept exactly.
@@ -58,20 +57,3 @@ def with_event_timestamp(df: DataFrame) -> DataFrame:
 def is_blank(line: Column) -> Column:
     """Empty or white-space-only text, which JSON Lines readers skip."""
     return line.rlike(r"^\s*$")
-
-
-def json_records_from_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
-    """JSON bar records from raw lines, as ``spark.read.json`` under the declared schema.
-
-    Blank lines give no record; a line that is not a JSON object gives a record
-    whose fields are all NULL.
-    """
-    parsed = lines.where(~is_blank(F.col("line"))) \
-        .withColumn("_r", F.from_json(F.col("line"), schemas.JSON_BAR, {"mode": "PERMISSIVE"}))
-    fields = [f.split()[0] for f in schemas.JSON_BAR.split(",")]
-    return parsed.select(*keep, *[F.col(f"_r.{c}").alias(c) for c in fields])
-
-
-def is_json_object_text(line: Column) -> Column:
-    """True when the text is exactly one JSON object."""
-    return J.is_object(J.parse(line))

@@ -96,10 +96,6 @@ def quarantine_reason() -> Column:
              .when(~F.coalesce(ts_ok, F.lit(False)), "bad_time"))
 
 
-def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
-
-
 def encode_tick(symbol: Column, price: Column, timestamp: Column) -> Column:
     """UTF-8 JSON bytes with exactly the keys symbol, price and timestamp (nulls written)."""
     body = F.struct(symbol.alias("symbol"), price.alias("price"), timestamp.alias("timestamp"))
