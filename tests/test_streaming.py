@@ -68,3 +68,18 @@ def test_strict_rule_drops_late_ticks_whole(spark):
     assert len(got) == len({(r["symbol"], r["window_start"]) for r in got})
     starts = {(r["window_start"] - dt.datetime(2024, 1, 1)).total_seconds() // 60: r for r in got}
     assert starts[0]["n_ticks"] == 3 and starts[5]["avg_price"] == 30.0
+
+
+def test_changelog_compaction_keeps_the_current_table(spark):
+    from tickbars.streaming.runner import compact_changelog, current_table
+    changes = scratch_dir(spark, "test_changes")
+    batches = [[("A", 1.0), ("B", 2.0)], [("A", 3.0)], [(None, 9.0)], [("B", 4.0)]]
+    for i, rows_ in enumerate(batches[:3]):
+        spark.createDataFrame(rows_, "symbol string, price double").write.parquet(f"{changes}/batch_id={i}")
+    before = {r[0]: r[1] for r in current_table(spark, changes, ["symbol"], ["price"]).collect()}
+    assert compact_changelog(spark, changes, ["symbol"], ["price"]) == 2
+    after = {r[0]: r[1] for r in current_table(spark, changes, ["symbol"], ["price"]).collect()}
+    assert after == before == {"A": 3.0, "B": 2.0, None: 9.0}
+    spark.createDataFrame(batches[3], "symbol string, price double").write.parquet(f"{changes}/batch_id=3")
+    got = {r[0]: r[1] for r in current_table(spark, changes, ["symbol"], ["price"]).collect()}
+    assert got == {"A": 3.0, "B": 4.0, None: 9.0}
