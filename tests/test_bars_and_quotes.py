@@ -182,3 +182,24 @@ def test_result_csv_round_trip_keeps_text_exact(spark):
     out = scratch_dir(spark, "test_csv_out")
     write_results_csv(df, out)
     assert rows(read_results_csv(spark, out, schemas.MOVING_AVERAGE)) == rows(df)
+
+
+def test_unbounded_ticks_and_inferred_json(spark):
+    from tickbars.plans.quotes import bounded_quotes
+    q = Q.with_quote_fields(quotes(spark))
+    assert bounded_quotes(q, None).count() == 3
+    raw = silver.land_json_files(spark, None, json_table(spark))
+    inferred = silver.read_bars_json(spark, raw, schema=None)
+    assert dict(inferred.dtypes)["timestamp"] == "string"        # text and numbers mix
+    assert inferred.where("symbol = 'AAA'").count() == 3
+
+
+def test_header_check_is_opt_in(spark):
+    lines = [("raw/bars_000_00002.csv", 1, "timestamp,symbol,open,high,low,close"),
+             ("raw/bars_000_00002.csv", 2, "2024-01-02 09:30:00,AAA,10,12,9,11")]
+    raw = scratch_dir(spark, "test_header")
+    land_lines(spark.createDataFrame(lines, "source_file string, line_no int, line string"), raw)
+    swapped = read_bars_csv(spark, raw).collect()[0]
+    assert swapped["symbol"] == "2024-01-02 09:30:00"          # fields bind by position
+    with pytest.raises(Exception):
+        read_bars_csv(spark, raw, enforce_header=True).collect()

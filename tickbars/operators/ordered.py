@@ -75,17 +75,19 @@ def with_previous(df: DataFrame, *, group: Sequence[str], order: Sequence[str],
     return out.drop("_bucket", "_rn", "_carried", *[f"_lag_{v}" for v in values])
 
 
-def first_n(df: DataFrame, *, group: Sequence[str], order: Sequence[str], n: int,
+def first_n(df: DataFrame, *, group: Sequence[str], order: Sequence[str], n: int | None,
             rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group by ``order``, numbered 1..n.
 
     Filtering a row number by a constant lets Spark insert a partial group
     limit before the shuffle, so each task sends at most ``n`` rows per group.
+    ``n=None`` keeps every row (numbered); ``n=0`` keeps none.
     """
-    if n <= 0:
+    if n is not None and n <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
     w = Window.partitionBy(*group).orderBy(*_cols(order))
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    numbered = df.withColumn(rank_col, F.row_number().over(w))
+    return numbered if n is None else numbered.where(F.col(rank_col) <= n)
 
 
 def latest_by(df: DataFrame, *, group: Sequence[str], order: Sequence[str],
