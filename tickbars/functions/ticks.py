@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tickbars.functions import jsonvalues as J
 from tickbars.functions.timeparse import MAX_EPOCH_SECONDS, epoch_seconds_to_timestamp
 
-TICK_KEYS = ("symbol", "price", "timestamp")
-
-
 def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add ``expr`` as column ``name``, computed exactly once per row.
 

@@ -299,8 +299,8 @@ MOVING_AVERAGE_SQL = f"""
 WITH ticks AS ({USABLE_TICKS_SQL}),
 windows AS (
     SELECT symbol, price,
-           time_bucket(INTERVAL 1 MINUTE, event_time) - INTERVAL 1 MINUTE * k AS window_start
-    FROM ticks, range(5) AS r(k)
+           time_bucket(INTERVAL 1 MINUTE, event_time) - INTERVAL 1 MINUTE * unnest(range(5)) AS window_start
+    FROM ticks
 )
 SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
        CAST(sum(CAST(price AS DECIMAL(28, 6))) AS DOUBLE) / count(price) AS avg_price,
