@@ -218,3 +218,26 @@ def test_single_symbol_reads(spark, small_dir):
     expect = sorted(tuple(v[1:]) for d, v in daily.items() if d is not None and lo.date() <= d <= dt.date(2025, 3, 14))
     got = sorted(tuple(r) for r in silver.silver_symbol_read(spark, small_dir).collect())
     assert got == expect
+
+
+def test_tick_bar_reconcile(spark, small_dir, log_ticks):
+    groups = defaultdict(list)
+    for t in log_ticks:
+        groups[(t["symbol"], t["event_time"].replace(second=0, microsecond=0))].append(t)
+    bars = {}
+    for r in sorted(csv_rows(spark, small_dir), key=lambda r: (r["source_file"].encode(), r["line_no"])):
+        if r["line_no"] > 1 and r["symbol"] is not None and r["event_timestamp"] is not None:
+            bars[(r["symbol"], r["event_timestamp"])] = r
+    expect = []
+    for k, ts in groups.items():
+        if k not in bars:
+            continue
+        first = min(ts, key=lambda t: (t["event_time"], t["msg_id"]))
+        last = max(ts, key=lambda t: (t["event_time"], t["msg_id"]))
+        prices = [t["price"] for t in ts]
+        b = bars[k]
+        expect.append((*k, len(ts), first["price"], max(prices), min(prices), last["price"],
+                       b["open"], b["high"], b["low"], b["close"],
+                       None if b["close"] is None else last["price"] - b["close"]))
+    got = [tuple(r) for r in feeds.tick_bar_reconcile(spark, small_dir).collect()]
+    pyref.assert_same_rows(got, expect, 2)

@@ -90,3 +90,25 @@ def json_close_records(lines: DataFrame) -> DataFrame:
         F.when(obj, F.try_variant_get(F.col("_doc"), "$.symbol", "string")).alias("symbol"),
         trade_date(F.when(obj, F.try_variant_get(F.col("_doc"), "$.timestamp", "string"))).alias("date"),
         F.when(obj, J.as_double(J.field(F.col("_doc"), "close"))).alias("close"))
+
+
+def tick_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (symbol, minute) with both ticks and a CSV bar: tick-built OHLC against the bar.
+
+    The CSV bar of a minute is its last line (files in name order, lines in
+    order), as an upsert keeps it.  ``close_diff`` is the tick close minus the
+    bar close; large differences point at a shifted clock or a wrong file.
+    Both sides are reduced to one row per (symbol, minute) before they meet.
+    """
+    from tickbars.operators.ordered import latest_by
+    from tickbars.operators.rollups import minute_bars
+
+    ticks = minute_bars(landed.usable_ticks(spark, data_dir)).select(
+        "symbol", "minute", "n_ticks", *[F.col(c).alias(f"tick_{c}") for c in ("open", "high", "low", "close")])
+    keyed = csv_bars(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("event_timestamp").isNotNull())
+    bars = latest_by(keyed, group=["symbol", "event_timestamp"], order=["source_file", "line_no"],
+                     values=["open", "high", "low", "close"])
+    bars = bars.select("symbol", F.col("event_timestamp").alias("minute"),
+                       *[F.col(c).alias(f"bar_{c}") for c in ("open", "high", "low", "close")])
+    joined = ticks.join(bars, on=["symbol", "minute"], how="inner")
+    return joined.withColumn("close_diff", F.col("tick_close") - F.col("bar_close"))
