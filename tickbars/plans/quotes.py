@@ -184,3 +184,41 @@ def quote_staleness_report(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.max(age).alias("max_age_seconds"))
     return out.select("ticker", "date", "n_quotes", F.col("_q")[0].alias("p50_age_seconds"),
                       F.col("_q")[1].alias("p95_age_seconds"), "max_age_seconds")
+
+_QUOTES_SQL = f"""
+SELECT response_id, ticker, requested_at,
+       CAST(json_extract(doc, '$.c') AS DOUBLE) AS c,
+       CAST(CAST(json_extract(doc, '$.t') AS DECIMAL(38, 6)) AS BIGINT) AS t
+FROM ({_CLASSIFIED_QUOTES_SQL})
+WHERE is_quote
+"""
+
+DASHBOARD_QUOTE_TICKS_SQL = f"""
+SELECT response_id, requested_at, ticker AS symbol, c AS price, t AS "timestamp"
+FROM ({_QUOTES_SQL})
+WHERE ticker IN ('QZNT', 'BLYX', 'KORV', 'MDRA', 'TESQ', 'ZNTH', 'PLRB', 'OXMI', 'GRDN', 'HAVK')
+"""
+
+FIRST_FIVE_QUOTES_SQL = f"""
+SELECT ticker, CAST(rank AS INTEGER) AS rank, response_id, price, "timestamp"
+FROM (
+    SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY requested_at, response_id) AS rank,
+           response_id, c AS price, t AS "timestamp"
+    FROM ({_QUOTES_SQL})
+)
+WHERE rank <= 5
+"""
+
+STALE_QUOTES_SQL = f"""
+WITH ordered AS (
+    SELECT ticker, t, c,
+           lag(t) OVER (PARTITION BY ticker ORDER BY requested_at, response_id) AS prev_t,
+           lag(c) OVER (PARTITION BY ticker ORDER BY requested_at, response_id) AS prev_c
+    FROM ({_QUOTES_SQL})
+)
+SELECT ticker, count(*) AS n_quotes,
+       count(*) FILTER (WHERE t = prev_t AND c = prev_c) AS n_stale,
+       count(DISTINCT t) AS n_distinct_t
+FROM ordered
+GROUP BY ticker
+"""

@@ -308,3 +308,91 @@ SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
 FROM windows
 GROUP BY symbol, window_start
 """
+
+TICK_MINUTE_BARS_SQL = f"""
+SELECT symbol, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute,
+       first(price ORDER BY event_time, msg_id) AS open,
+       max(price) AS high, min(price) AS low,
+       first(price ORDER BY event_time DESC, msg_id DESC) AS close,
+       count(*) AS n_ticks
+FROM ({USABLE_TICKS_SQL})
+GROUP BY ALL
+"""
+
+LATE_TICKS_SQL = f"""
+WITH ticks AS ({USABLE_TICKS_SQL}),
+scanned AS (
+    SELECT *, max(CASE WHEN event_time <= CAST(log_time AS TIMESTAMP) THEN event_time END)
+                  OVER (ORDER BY log_time, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 120 SECOND AS watermark
+    FROM ticks
+)
+SELECT msg_id, symbol, event_time, CAST(log_time AS TIMESTAMP) AS log_time, watermark,
+       (epoch_us(watermark) - epoch_us(event_time)) / 1000000.0 AS behind_seconds
+FROM scanned
+WHERE event_time < watermark
+"""
+
+# Every price_ticks message, decoded: the tick keys, their JSON types and the text.
+_DECODED_SQL = f"""
+WITH messages AS (
+    SELECT msg_id, partition, "offset", value, try(decode(value)) AS text
+    FROM tick_messages
+    WHERE topic = 'price_ticks'
+), objects AS (
+    SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN text END AS obj FROM messages
+), typed AS (
+    SELECT *,
+           obj IS NOT NULL AND json_exists(obj, '$.symbol') AND json_exists(obj, '$.price')
+               AND json_exists(obj, '$.timestamp') AS is_tick,
+           json_type(obj, '$.symbol') AS symbol_type,
+           json_type(obj, '$.price') AS price_type,
+           json_type(obj, '$.timestamp') AS ts_type,
+           CASE WHEN json_type(obj, '$.timestamp') IN {_NUMBER_TYPES}
+                THEN TRY_CAST(json_extract(obj, '$.timestamp') AS DECIMAL(38, 6)) END AS seconds
+    FROM objects
+)
+SELECT *, coalesce(is_tick, false) AS tick FROM typed
+"""
+
+TICK_LOG_DECODE_SQL = f"""
+SELECT msg_id, tick AS is_tick,
+       CASE WHEN tick AND symbol_type = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS symbol,
+       CASE WHEN tick AND price_type IN {_NUMBER_TYPES} THEN TRY_CAST(json_extract(obj, '$.price') AS DOUBLE) END
+           AS price,
+       CASE WHEN tick AND abs(seconds) < 1000000000000 THEN make_timestamp(CAST(seconds * 1000000 AS BIGINT)) END
+           AS event_time,
+       text AS raw
+FROM ({_DECODED_SQL})
+"""
+
+QUARANTINE_SQL = f"""
+SELECT msg_id, partition, "offset",
+       CASE WHEN value IS NULL THEN 'null_value'
+            WHEN text IS NULL THEN 'bad_utf8'
+            WHEN obj IS NULL THEN 'not_object'
+            WHEN NOT tick THEN 'missing_key'
+            WHEN symbol_type IS DISTINCT FROM 'VARCHAR' THEN 'bad_symbol'
+            WHEN price_type NOT IN {_NUMBER_TYPES} THEN 'bad_price'
+            ELSE 'bad_time' END AS reason,
+       text AS raw
+FROM ({_DECODED_SQL})
+WHERE NOT (tick AND symbol_type = 'VARCHAR' AND price_type IN {_NUMBER_TYPES}
+           AND coalesce(abs(seconds) < 1000000000000, false))
+"""
+
+TICK_REPEATS_SQL = f"""
+WITH per_payload AS (
+    SELECT symbol, event_time, price, value, count(*) AS n
+    FROM ({USABLE_TICKS_SQL})
+    GROUP BY ALL
+), per_tick AS (
+    SELECT symbol, event_time, price, sum(n) AS n, sum(n - 1) AS copies
+    FROM per_payload
+    GROUP BY ALL
+)
+SELECT symbol, CAST(sum(n) AS BIGINT) AS n_ticks, count(*) AS n_distinct,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_repeats, CAST(sum(copies) AS BIGINT) AS n_same_bytes
+FROM per_tick
+GROUP BY symbol
+"""
