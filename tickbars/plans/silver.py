@@ -190,3 +190,52 @@ FROM json_bar_lines
 WHERE NOT regexp_matches(line, '^\\s*$')
   AND NOT coalesce(json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false)
 """
+
+_NUMBERS = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+
+# Silver records: every non-blank line; non-objects give all-NULL fields; the
+# timestamp is read as text and only ISO-8601 text gives a date.
+_SILVER_RECORDS_SQL = f"""
+WITH lines AS (
+    SELECT source_file, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
+    FROM json_bar_lines
+    WHERE NOT regexp_matches(line, '^\\s*$')
+)
+SELECT source_file,
+       CASE WHEN json_type(obj, '$.symbol') <> 'NULL' THEN json_extract_string(obj, '$.symbol') END AS symbol,
+       CAST(TRY_CAST(CASE WHEN json_type(obj, '$.timestamp') = 'VARCHAR'
+                          THEN json_extract_string(obj, '$.timestamp') END AS TIMESTAMPTZ) AS DATE) AS date,
+       CASE WHEN json_type(obj, '$.close') IN {_NUMBERS} THEN TRY_CAST(json_extract(obj, '$.close') AS DOUBLE) END
+           AS close,
+       CASE WHEN json_type(obj, '$.high') IN {_NUMBERS} THEN TRY_CAST(json_extract(obj, '$.high') AS DOUBLE) END
+           AS high,
+       CASE WHEN json_type(obj, '$.low') IN {_NUMBERS} THEN TRY_CAST(json_extract(obj, '$.low') AS DOUBLE) END
+           AS low,
+       CASE WHEN json_type(obj, '$.volume') IN {_NUMBERS} THEN TRY_CAST(json_extract(obj, '$.volume') AS DOUBLE) END
+           AS volume
+FROM lines
+"""
+
+
+def silver_sql(where: str = "TRUE") -> str:
+    """Silver rows over the records matching ``where`` (exact means)."""
+    return f"""
+SELECT symbol, date,
+       CAST(sum(CAST(close AS DECIMAL(28, 6))) AS DOUBLE) / count(close) AS daily_close,
+       max(high) AS daily_high, min(low) AS daily_low,
+       CAST(sum(CAST(volume AS DECIMAL(28, 6))) AS DOUBLE) / count(volume) AS daily_volume
+FROM ({_SILVER_RECORDS_SQL})
+WHERE {where}
+GROUP BY symbol, date
+"""
+
+
+SILVER_DAILY_SQL = silver_sql()
+
+SILVER_OF_TWO_FILES_SQL = silver_sql("regexp_matches(source_file, '_0000[01]\\.json$')")
+
+SILVER_QZNT_RANGE_SQL = f"""
+SELECT date, daily_close, daily_high, daily_low, daily_volume
+FROM ({SILVER_DAILY_SQL})
+WHERE symbol = 'QZNT' AND date BETWEEN DATE '2025-03-10' AND DATE '2025-03-14'
+"""
