@@ -222,3 +222,26 @@ SELECT ticker, count(*) AS n_quotes,
 FROM ordered
 GROUP BY ticker
 """
+
+PUBLISHED_QUOTES_SQL = f"""
+SELECT ticker AS symbol, c AS price, t AS "timestamp"
+FROM ({_QUOTES_SQL})
+"""
+
+# Quotes as ticks (event time t), 5-minute windows sliding by 1 minute, kept when
+# closed by the greatest t minus 2 minutes.
+QUOTE_WINDOWS_SQL = f"""
+WITH ticks AS (
+    SELECT ticker AS symbol, c AS price, make_timestamp(t * 1000000) AS event_time FROM ({_QUOTES_SQL})
+), windows AS (
+    SELECT symbol, price,
+           time_bucket(INTERVAL 1 MINUTE, event_time) - INTERVAL 1 MINUTE * unnest(range(5)) AS window_start
+    FROM ticks
+)
+SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       CAST(sum(CAST(price AS DECIMAL(28, 6))) AS DOUBLE) / count(price) AS avg_price,
+       count(*) AS n_ticks
+FROM windows
+GROUP BY symbol, window_start
+HAVING window_start + INTERVAL 5 MINUTE <= (SELECT max(event_time) FROM ticks) - INTERVAL 120 SECOND
+"""

@@ -246,7 +246,7 @@ _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
 # numeric timestamp below 10^12 (epoch seconds, kept to the microsecond).
 USABLE_TICKS_SQL = f"""
 WITH messages AS (
-    SELECT msg_id, "timestamp" AS log_time, value, try(decode(value)) AS text
+    SELECT msg_id, partition, "offset", "timestamp" AS log_time, value, try(decode(value)) AS text
     FROM tick_messages
     WHERE topic = 'price_ticks'
 ), documents AS (
@@ -254,7 +254,7 @@ WITH messages AS (
 ), objects AS (
     SELECT *, CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS obj FROM documents
 ), typed AS (
-    SELECT msg_id, log_time, value,
+    SELECT msg_id, partition, "offset", log_time, value,
            CASE WHEN json_type(obj, '$.symbol') = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS symbol,
            CASE WHEN json_type(obj, '$.price') IN {_NUMBER_TYPES}
                 THEN TRY_CAST(json_extract(obj, '$.price') AS DOUBLE) END AS price,
@@ -262,7 +262,7 @@ WITH messages AS (
                 THEN TRY_CAST(json_extract(obj, '$.timestamp') AS DECIMAL(38, 6)) END AS seconds
     FROM objects
 )
-SELECT msg_id, log_time, value, symbol, price,
+SELECT msg_id, partition, "offset", log_time, value, symbol, price,
        make_timestamp(CAST(seconds * 1000000 AS BIGINT)) AS event_time
 FROM typed
 WHERE symbol IS NOT NULL AND price IS NOT NULL AND seconds IS NOT NULL AND abs(seconds) < 1000000000000
@@ -396,3 +396,31 @@ SELECT symbol, CAST(sum(n) AS BIGINT) AS n_ticks, count(*) AS n_distinct,
 FROM per_tick
 GROUP BY symbol
 """
+
+CLOSED_WINDOWS_SQL = f"""
+SELECT *
+FROM ({MOVING_AVERAGE_SQL})
+WHERE window_end <= (SELECT max(event_time) FROM ({USABLE_TICKS_SQL})) - INTERVAL 120 SECOND
+"""
+
+LATEST_CLOSED_WINDOW_SQL = f"""
+SELECT symbol, window_start, window_end, avg_price, n_ticks
+FROM ({CLOSED_WINDOWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY window_start DESC) = 1
+"""
+
+TICK_TABLE_SQL = f"""
+SELECT partition, "offset", symbol, price, event_time, CAST(log_time AS TIMESTAMP) AS log_time
+FROM ({USABLE_TICKS_SQL})
+"""
+
+LOG_MESSAGES_SQL = """
+SELECT partition, "offset", "timestamp", value
+FROM tick_messages
+WHERE topic = 'price_ticks'
+"""
+
+CLEAN_TICKS_SQL = f"""
+SELECT DISTINCT symbol, price, event_time
+FROM ({USABLE_TICKS_SQL})
+"""
