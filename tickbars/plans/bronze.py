@@ -248,3 +248,101 @@ def bronze_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_bars(spark, bars, table, existing=True)
     out = spark.read.schema(KEYED_SCHEMA).parquet(table)
     return out.select("symbol", "event_timestamp", "open", "high", "low", "close")
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).  Lines split
+# on commas with surrounding quotes removed (quoted fields hold no commas here).
+BRONZE_ROWS_SQL = """
+WITH fields AS (
+    SELECT source_file, line_no, line, string_split(line, ',') AS f
+    FROM csv_bar_lines
+    WHERE line_no > 1
+), cleaned AS (
+    SELECT source_file, line_no, len(f) AS n_fields,
+           [CASE WHEN x = '' THEN NULL ELSE regexp_replace(x, '^"(.*)"$', '\\1') END FOR x IN f] AS v
+    FROM fields
+)
+SELECT source_file, line_no, n_fields,
+       v[1] AS symbol,
+       CAST(TRY_CAST(v[2] AS TIMESTAMPTZ) AS TIMESTAMP) AS event_timestamp,
+       TRY_CAST(v[3] AS DOUBLE) AS open, TRY_CAST(v[4] AS DOUBLE) AS high,
+       TRY_CAST(v[5] AS DOUBLE) AS low, TRY_CAST(v[6] AS DOUBLE) AS close
+FROM cleaned
+"""
+
+BRONZE_DAILY_SQL = f"""
+SELECT symbol, CAST(event_timestamp AS DATE) AS date,
+       CAST(sum(CAST(close AS DECIMAL(28, 6))) AS DOUBLE) / count(close) AS daily_close,
+       max(high) AS daily_high, min(low) AS daily_low, count(*) AS n_bars
+FROM ({BRONZE_ROWS_SQL})
+GROUP BY ALL
+"""
+
+BAR_WINDOWS_SQL = f"""
+WITH windows AS (
+    SELECT symbol, close,
+           time_bucket(INTERVAL 1 MINUTE, event_timestamp) - INTERVAL 1 MINUTE * unnest(range(5)) AS window_start
+    FROM ({BRONZE_ROWS_SQL})
+    WHERE symbol IS NOT NULL AND close IS NOT NULL AND event_timestamp IS NOT NULL
+)
+SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       CAST(sum(CAST(close AS DECIMAL(28, 6))) AS DOUBLE) / count(close) AS avg_close,
+       count(*) AS n_bars
+FROM windows
+GROUP BY symbol, window_start
+"""
+
+SYMBOL_SKEW_SQL = f"""
+SELECT symbol, count(*) AS n_rows,
+       count(*) / sum(count(*)) OVER () AS share,
+       CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+FROM ({BRONZE_ROWS_SQL})
+GROUP BY symbol
+"""
+
+QZNT_BARS_SQL = f"""
+SELECT event_timestamp, open, high, low, close
+FROM ({BRONZE_ROWS_SQL})
+WHERE symbol = 'QZNT'
+  AND event_timestamp >= TIMESTAMP '2025-03-10 00:00:00' AND event_timestamp < TIMESTAMP '2025-03-15 00:00:00'
+"""
+
+LAST_LINE_PER_KEY_SQL = f"""
+SELECT symbol, event_timestamp, open, high, low, close
+FROM ({BRONZE_ROWS_SQL})
+WHERE symbol IS NOT NULL AND event_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, event_timestamp
+                           ORDER BY CAST(source_file AS BLOB) DESC, line_no DESC) = 1
+"""
+
+OUT_OF_ORDER_SQL = f"""
+WITH scanned AS (
+    SELECT source_file, event_timestamp,
+           max(event_timestamp) OVER (PARTITION BY source_file ORDER BY line_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+    FROM ({BRONZE_ROWS_SQL})
+    WHERE event_timestamp IS NOT NULL
+)
+SELECT source_file, count(*) AS n_rows,
+       count(*) FILTER (WHERE latest_before > event_timestamp) AS n_out_of_order,
+       coalesce(max(CASE WHEN latest_before > event_timestamp
+                         THEN (epoch_us(latest_before) - epoch_us(event_timestamp)) / 1000000.0 END), 0.0)
+           AS max_behind_seconds
+FROM scanned
+GROUP BY source_file
+"""
+
+FILE_REPORT_SQL = f"""
+WITH headers AS (
+    SELECT source_file, line AS header, len(string_split(line, ',')) AS header_fields
+    FROM csv_bar_lines WHERE line_no = 1
+)
+SELECT b.source_file, h.header, count(*) AS n_rows,
+       count(*) FILTER (WHERE symbol IS NULL) AS n_null_symbol,
+       count(*) FILTER (WHERE event_timestamp IS NULL) AS n_null_time,
+       count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL) AS n_bad_price,
+       count(*) FILTER (WHERE n_fields > h.header_fields) AS n_extra_fields,
+       count(*) FILTER (WHERE n_fields < 6) AS n_short
+FROM ({BRONZE_ROWS_SQL}) AS b JOIN headers AS h USING (source_file)
+GROUP BY b.source_file, h.header
+"""
