@@ -112,3 +112,41 @@ def tick_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[F.col(c).alias(f"bar_{c}") for c in ("open", "high", "low", "close")])
     joined = ticks.join(bars, on=["symbol", "minute"], how="inner")
     return joined.withColumn("close_diff", F.col("tick_close") - F.col("bar_close"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them).
+def _feed_rows_sql() -> str:
+    from tickbars.plans.bronze import BRONZE_ROWS_SQL
+    from tickbars.plans.silver import SILVER_RECORDS_SQL
+    from tickbars.plans.ticks import USABLE_TICKS_SQL
+    return f"""
+SELECT 'tick' AS feed, symbol, CAST(event_time AS DATE) AS date FROM ({USABLE_TICKS_SQL})
+UNION ALL
+SELECT 'csv', symbol, CAST(event_timestamp AS DATE) FROM ({BRONZE_ROWS_SQL})
+UNION ALL
+SELECT 'json', symbol, date FROM ({SILVER_RECORDS_SQL})
+"""
+
+
+COVERAGE_SQL = f"""
+SELECT symbol, date,
+       count(*) FILTER (WHERE feed = 'tick') AS n_ticks,
+       count(*) FILTER (WHERE feed = 'csv') AS n_csv_bars,
+       count(*) FILTER (WHERE feed = 'json') AS n_json_bars
+FROM ({_feed_rows_sql()})
+WHERE symbol IS NOT NULL AND date IS NOT NULL
+GROUP BY symbol, date
+"""
+
+SPELLINGS_SQL = f"""
+WITH spellings AS (
+    SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS canonical, symbol AS spelling, feed,
+           count(*) AS n_rows
+    FROM ({_feed_rows_sql()})
+    WHERE symbol IS NOT NULL
+    GROUP BY ALL
+)
+SELECT canonical, spelling, feed, n_rows
+FROM spellings
+QUALIFY count(DISTINCT spelling) OVER (PARTITION BY canonical) >= 2
+"""

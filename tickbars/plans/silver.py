@@ -195,7 +195,7 @@ _NUMBERS = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
 
 # Silver records: every non-blank line; non-objects give all-NULL fields; the
 # timestamp is read as text and only ISO-8601 text gives a date.
-_SILVER_RECORDS_SQL = f"""
+SILVER_RECORDS_SQL = f"""
 WITH lines AS (
     SELECT source_file, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
     FROM json_bar_lines
@@ -224,7 +224,7 @@ SELECT symbol, date,
        CAST(sum(CAST(close AS DECIMAL(28, 6))) AS DOUBLE) / count(close) AS daily_close,
        max(high) AS daily_high, min(low) AS daily_low,
        CAST(sum(CAST(volume AS DECIMAL(28, 6))) AS DOUBLE) / count(volume) AS daily_volume
-FROM ({_SILVER_RECORDS_SQL})
+FROM ({SILVER_RECORDS_SQL})
 WHERE {where}
 GROUP BY symbol, date
 """
@@ -239,3 +239,23 @@ SELECT date, daily_close, daily_high, daily_low, daily_volume
 FROM ({SILVER_DAILY_SQL})
 WHERE symbol = 'QZNT' AND date BETWEEN DATE '2025-03-10' AND DATE '2025-03-14'
 """
+
+TIMESTAMP_FORMS_SQL = f"""
+WITH records AS (
+    SELECT source_file, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
+    FROM json_bar_lines
+), typed AS (
+    SELECT source_file, json_type(obj, '$.timestamp') AS kind,
+           TRY_CAST(CASE WHEN json_type(obj, '$.timestamp') = 'VARCHAR'
+                         THEN json_extract_string(obj, '$.timestamp') END AS TIMESTAMPTZ) AS parsed
+    FROM records
+    WHERE obj IS NOT NULL
+)
+SELECT source_file, count(*) AS n_records,
+       count(*) FILTER (WHERE kind = 'VARCHAR' AND parsed IS NOT NULL) AS n_text_ok,
+       count(*) FILTER (WHERE kind = 'VARCHAR' AND parsed IS NULL) AS n_text_bad,
+       count(*) FILTER (WHERE kind IN {_NUMBERS}) AS n_number,
+       count(*) FILTER (WHERE kind IS NULL OR kind = 'NULL') AS n_missing
+FROM typed
+GROUP BY source_file
+"""
