@@ -152,9 +152,11 @@ def remove_repeated_passages(docs: DataFrame, *, text_col: str = "text", size: i
     Adds ``n_words`` (words before) and ``n_removed``.  All copies of a passage go, the first
     one too; windows are judged on the input, not on what is left.  Words are runs of
     anything but space and TAB to CR and compare exactly.  NULL and empty texts give an empty
-    text and no words.  Every row and every other column stays.
+    text and no words.  Every row and every other column stays; columns named like the new
+    ones are replaced.
     """
-    others = [c for c in docs.columns if c != text_col]
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    others = [c for c in columns if c != text_col]
     keyed = docs.select(F.struct(*others).alias("row") if others else F.lit(None).cast("string").alias("row"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .withColumns({"text_hash": F.xxhash64("text"), "text_length": F.octet_length("text")})
@@ -162,5 +164,5 @@ def remove_repeated_passages(docs: DataFrame, *, text_col: str = "text", size: i
     joined = keyed.join(repeated, _KEY, "left").select("row", "text", "repeated")
     row_type = joined.schema["row"].dataType.simpleString()
     out = joined.mapInArrow(partial(_strip, size=size), f"row {row_type}, text string, n_words long, n_removed long")
-    return out.select(*[F.col("row").getField(c).alias(c) if c != text_col else F.col("text").alias(c) for c in docs.columns],
+    return out.select(*[F.col("row").getField(c).alias(c) if c != text_col else F.col("text").alias(c) for c in columns],
                       "n_words", "n_removed")
