@@ -37,9 +37,3 @@ def odd_dir(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the data folder")
     return path
-
-
-def rows(df, *order):
-    """Collect a DataFrame as a sorted list of plain tuples."""
-    out = [tuple(r) for r in df.collect()]
-    return sorted(out, key=lambda t: tuple((x is not None, x) for x in t))

@@ -13,7 +13,7 @@ from tickbars.session import scratch_dir
 from tickbars.sources.bar_files import land_lines, read_bars_csv
 from tickbars.sources.tables import read_table
 
-from conftest import rows
+from pyref import rows
 
 # Raw CSV lines made up for the test, with a header and odd rows.
 CSV_LINES = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.operators.ordered import first_n, latest_by, prefix_max_before, with_previous
 from tickbars.operators.windows import moving_average
 
-from conftest import rows
+from pyref import rows
 
 
 def generated(spark, n=400, seed=7):
@@ -72,7 +72,7 @@ def test_sliding_windows_match_brute_force(spark):
              for _ in range(300)]
     ticks += [ticks[0], ticks[0]]                                 # repeats count each time
     df = spark.createDataFrame(ticks, "symbol string, price double, event_time timestamp")
-    got = {(r[0], r[1]): (r[3], r[4]) for r in moving_average(df, exact_scale=6).collect()}
+    got = {(r[0], r[1]): (r[3], r[4]) for r in moving_average(df).collect()}
     expect = {}
     for s, p, t in ticks:
         minute = t.replace(second=0, microsecond=0)

@@ -26,9 +26,12 @@ def test_no_python_evaluation(spark, small_dir, query):
         assert node not in text
 
 
-def test_payload_parsed_once_per_row(spark, small_dir):
-    text = optimized(ticks.moving_average(spark, small_dir))
-    assert text.count("parseJson(") == 1
+@pytest.mark.parametrize("query, feeds_with_json", [
+    (ticks.moving_average, 1), (quotes.quote_ticks, 1), (quotes.quote_failures, 1), (quotes.quote_staleness_report, 1),
+    (silver.json_bar_timestamp_forms, 1), (feeds.feed_close_drift, 1), (feeds.symbol_day_coverage, 2), (feeds.symbol_variant_report, 2)])
+def test_json_is_parsed_once_per_row(spark, small_dir, query, feeds_with_json):
+    text = optimized(query(spark, small_dir))
+    assert text.count("parseJson(") == feeds_with_json
 
 
 def test_range_read_pushes_filters_to_the_scan(spark, small_dir):
@@ -48,7 +51,7 @@ def test_symbol_reads_prune_partitions(spark, small_dir):
 def test_moving_average_has_one_key_shuffle_with_partial_aggregation(spark, small_dir):
     text = plan(ticks.moving_average(spark, small_dir))
     assert text.count("hashpartitioning(") == 1
-    assert "partial_sum" in text and "Expand" in text
+    assert "partial_avg" in text and "Expand" in text
 
 
 def test_bounded_ticks_limit_each_group_before_the_shuffle(spark, small_dir):

@@ -22,6 +22,11 @@ _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
 
+def decimal_number(text: Column) -> Column:
+    """Text of a decimal number as DOUBLE; NULL for any other text."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def parse_csv_line(line: Column) -> Column:
     """One CSV bar line to a struct under the fixed six-column schema.
 
@@ -29,7 +34,9 @@ def parse_csv_line(line: Column) -> Column:
     fields bind by position, surrounding quotes are removed, missing fields are
     NULL and extra fields are ignored.
     """
-    return F.from_csv(line, schemas.CSV_BAR, CSV_OPTIONS)
+    return F.get(F.transform(F.array(F.from_csv(line, schemas.CSV_BAR, CSV_OPTIONS)), lambda r: F.struct(
+        r["symbol"].alias("symbol"), r["timestamp"].alias("timestamp"),
+        *[decimal_number(r[c]).alias(c) for c in PRICE_COLUMNS])), 0)
 
 
 def field_count(line: Column) -> Column:

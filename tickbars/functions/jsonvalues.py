@@ -7,15 +7,37 @@ object from any other document -- distinctions ``from_json`` erases.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+_END = "~end~"
+
+
+def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    Filters on columns derived from an expensive expression (a JSON parse) are
+    otherwise pushed below the projection by the optimizer and inline the
+    expression once per reference.  A one-element explode is a generator node,
+    which filters on its output cannot cross.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; NULL when the text is not one JSON document."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; NULL when the text is not exactly one JSON document.
+
+    Spark's parser stops after the first document and ignores what follows.  So the
+    text is parsed as the first element of an array with an end mark behind it: other
+    text after the document breaks the array or moves the mark.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.get(F.transform(F.array(whole), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant"))), 0)
 
 
 def is_object(v: Column) -> Column:

@@ -22,8 +22,7 @@ def with_quote_fields(df: DataFrame, body: str = "body") -> DataFrame:
     (NULL body), not_json (not a JSON object), error (object with key
     ``error``), missing_field (``c`` or ``t`` absent, null or not a number).
     """
-    doc = J.parse(F.col(body))
-    out = df.withColumn("_doc", doc).withColumn("_is_object", J.is_object(F.col("_doc")))
+    out = J.evaluate_once(df, "_doc", J.parse(F.col(body))).withColumn("_is_object", J.is_object(F.col("_doc")))
     c_v = J.field(F.col("_doc"), "c")
     t_v = J.field(F.col("_doc"), "t")
     is_quote = F.col("_is_object") & J.is_number(c_v) & J.is_number(t_v)

@@ -12,18 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions import jsonvalues as J
+from tickbars.functions.jsonvalues import evaluate_once
 from tickbars.functions.timeparse import MAX_EPOCH_SECONDS, epoch_seconds_to_timestamp
 
-def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add ``expr`` as column ``name``, computed exactly once per row.
-
-    Filters on columns derived from an expensive expression (a JSON parse) are
-    otherwise pushed below the projection by the optimizer and inline the
-    expression once per reference.  A one-element explode is a generator node,
-    which filters on its output cannot cross.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
 
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the payload text, its UTF-8 validity and its parsed JSON document.

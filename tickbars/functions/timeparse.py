@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An ISO-8601 date, or a date and time with optional seconds, fraction and offset.
+_ISO = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?\s?(Z|[+-]\d{2}(:?\d{2})?)?)?\s*$"
+
 # Upper bound (exclusive) on the absolute value of an epoch-seconds number;
 # larger values are millisecond stamps and are rejected.
 MAX_EPOCH_SECONDS = 10 ** 12
@@ -16,7 +19,8 @@ def iso_timestamp(text: Column) -> Column:
     Text without an offset is read in the session time zone (UTC).  Epoch digits,
     ``N/A``, ``null``, empty text and slash dates give NULL instead of an error.
     """
-    return F.try_to_timestamp(text)
+    with_seconds = F.regexp_replace(text, r"([T ]\d{2}:\d{2})(?=\s*($|[Z+-]))", "$1:00")
+    return F.when(text.rlike(_ISO), F.try_to_timestamp(with_seconds))
 
 
 def trade_date(text: Column) -> Column:

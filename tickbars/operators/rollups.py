@@ -10,23 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.operators.measures import exact_sum, mean
 
 
-def silver_measures(exact_scale: int | None = None):
+def silver_measures():
     """The silver day measures: mean close, greatest high, least low, mean volume.
 
     Close and volume are means, not the last close or the total.
     """
-    return [mean("close", exact_scale).alias("daily_close"),
+    return [F.avg("close").alias("daily_close"),
             F.max("high").alias("daily_high"),
             F.min("low").alias("daily_low"),
-            mean("volume", exact_scale).alias("daily_volume")]
+            F.avg("volume").alias("daily_volume")]
 
 
-def daily_rollup(bars: DataFrame, exact_scale: int | None = None) -> DataFrame:
+def daily_rollup(bars: DataFrame) -> DataFrame:
     """One row per (symbol, date); NULL keys form their own groups."""
-    return bars.groupBy("symbol", "date").agg(*silver_measures(exact_scale))
+    return bars.groupBy("symbol", "date").agg(*silver_measures())
 
 
 def sort_daily(df: DataFrame) -> DataFrame:
@@ -34,17 +33,17 @@ def sort_daily(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("symbol").asc_nulls_first(), F.col("date").asc_nulls_first())
 
 
-# Merge-able silver state: exact sums and counts instead of means.
+# Merge-able silver state: sums and counts instead of means.
 SILVER_STATE_COLUMNS = ("sum_close", "n_close", "daily_high", "daily_low", "sum_volume", "n_volume",
                         "n_records")
 
 
-def silver_state(bars: DataFrame, scale: int = 6) -> DataFrame:
+def silver_state(bars: DataFrame) -> DataFrame:
     """Per (symbol, date) partial state that can be combined across loads."""
     return bars.groupBy("symbol", "date").agg(
-        exact_sum("close", scale).alias("sum_close"), F.count("close").alias("n_close"),
+        F.sum("close").alias("sum_close"), F.count("close").alias("n_close"),
         F.max("high").alias("daily_high"), F.min("low").alias("daily_low"),
-        exact_sum("volume", scale).alias("sum_volume"), F.count("volume").alias("n_volume"),
+        F.sum("volume").alias("sum_volume"), F.count("volume").alias("n_volume"),
         F.count(F.lit(1)).alias("n_records"))
 
 
@@ -67,10 +66,10 @@ def finish_silver_state(state: DataFrame) -> DataFrame:
                         _mean("sum_volume", "n_volume").alias("daily_volume"))
 
 
-def tick_daily_rollup(ticks: DataFrame, exact_scale: int | None = None) -> DataFrame:
+def tick_daily_rollup(ticks: DataFrame) -> DataFrame:
     """Per (symbol, UTC day of event time): mean, high and low price and tick count."""
     return ticks.groupBy("symbol", F.to_date("event_time").alias("date")).agg(
-        mean("price", exact_scale).alias("avg_price"), F.max("price").alias("high_price"),
+        F.avg("price").alias("avg_price"), F.max("price").alias("high_price"),
         F.min("price").alias("low_price"), F.count(F.lit(1)).alias("n_ticks"))
 
 

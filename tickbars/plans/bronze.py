@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tickbars import schemas
 from tickbars.functions.bars import PRICE_COLUMNS, bars_from_lines, field_count, parse_csv_line, with_event_timestamp
 from tickbars.functions.timeparse import iso_timestamp, seconds_between
-from tickbars.operators.measures import mean
 from tickbars.operators.ordered import prefix_max_before
 from tickbars.operators.windows import sliding_mean
 from tickbars.plans import landed
@@ -32,7 +31,6 @@ from tickbars.sources.tables import append_by_symbol, overwrite_symbols, read_sy
 
 log = logging.getLogger(__name__)
 
-EXACT_SCALE = 6
 BRONZE_COLUMNS = ("symbol", "open", "high", "low", "close", "event_timestamp", "ingestion_timestamp")
 
 
@@ -113,7 +111,7 @@ def bronze_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows rolled up per (symbol, UTC day): mean close, high, low and bar count."""
     bars = csv_bars(spark, data_dir).withColumn("date", F.to_date("event_timestamp"))
     return bars.groupBy("symbol", "date").agg(
-        mean("close", EXACT_SCALE).alias("daily_close"), F.max("high").alias("daily_high"),
+        F.avg("close").alias("daily_close"), F.max("high").alias("daily_high"),
         F.min("low").alias("daily_low"), F.count(F.lit(1)).alias("n_bars"))
 
 
@@ -121,8 +119,7 @@ def bar_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-minute moving average of bar close prices per symbol, sliding by 1 minute."""
     bars = csv_bars(spark, data_dir).where(
         F.col("symbol").isNotNull() & F.col("close").isNotNull() & F.col("event_timestamp").isNotNull())
-    return sliding_mean(bars, "event_timestamp", "close", avg_name="avg_close", count_name="n_bars",
-                        exact_scale=EXACT_SCALE)
+    return sliding_mean(bars, "event_timestamp", "close", avg_name="avg_close", count_name="n_bars")
 
 
 def bronze_symbol_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,9 @@ def feed_close_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The CSV and JSON bar feeds should describe the same market; a day whose
     mean closes disagree points at a broken file or a shifted time column.
-    Both feeds go through one aggregation (no join): exact sums per feed, then
+    Both feeds go through one aggregation (no join): sums per feed, then
     ``drift = json - csv`` and ``rel_drift = drift / csv`` (NULL when csv is 0).
     """
-    from tickbars.operators.measures import exact_sum
 
     bars = csv_bars(spark, data_dir).select(
         "symbol", F.to_date("event_timestamp").alias("date"), F.lit("csv").alias("feed"), "close")
@@ -64,9 +63,9 @@ def feed_close_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     both = bars.unionByName(recs).where(
         F.col("symbol").isNotNull() & F.col("date").isNotNull() & F.col("close").isNotNull())
     sums = both.groupBy("symbol", "date").agg(
-        exact_sum(F.when(F.col("feed") == "csv", F.col("close"))).alias("_s_csv"),
+        F.sum(F.when(F.col("feed") == "csv", F.col("close"))).alias("_s_csv"),
         F.count_if(F.col("feed") == "csv").alias("n_csv"),
-        exact_sum(F.when(F.col("feed") == "json", F.col("close"))).alias("_s_json"),
+        F.sum(F.when(F.col("feed") == "json", F.col("close"))).alias("_s_json"),
         F.count_if(F.col("feed") == "json").alias("n_json"))
     out = sums.where((F.col("n_csv") > 0) & (F.col("n_json") > 0)).select(
         "symbol", "date",
@@ -84,7 +83,7 @@ def json_close_records(lines: DataFrame) -> DataFrame:
     from tickbars.functions.bars import is_blank
     from tickbars.functions.timeparse import trade_date
 
-    recs = lines.where(~is_blank(F.col("line"))).withColumn("_doc", J.parse(F.col("line")))
+    recs = J.evaluate_once(lines.where(~is_blank(F.col("line"))), "_doc", J.parse(F.col("line")))
     obj = J.is_object(F.col("_doc"))
     return recs.select(
         F.when(obj, F.try_variant_get(F.col("_doc"), "$.symbol", "string")).alias("symbol"),
@@ -105,10 +104,11 @@ def tick_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ticks = minute_bars(landed.usable_ticks(spark, data_dir)).select(
         "symbol", "minute", "n_ticks", *[F.col(c).alias(f"tick_{c}") for c in ("open", "high", "low", "close")])
-    keyed = csv_bars(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("event_timestamp").isNotNull())
-    bars = latest_by(keyed, group=["symbol", "event_timestamp"], order=["source_file", "line_no"],
+    keyed = csv_bars(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("event_timestamp").isNotNull()) \
+        .withColumn("minute", F.date_trunc("minute", "event_timestamp"))
+    bars = latest_by(keyed, group=["symbol", "minute"], order=["source_file", "line_no"],
                      values=["open", "high", "low", "close"])
-    bars = bars.select("symbol", F.col("event_timestamp").alias("minute"),
+    bars = bars.select("symbol", "minute",
                        *[F.col(c).alias(f"bar_{c}") for c in ("open", "high", "low", "close")])
     joined = ticks.join(bars, on=["symbol", "minute"], how="inner")
     return joined.withColumn("close_diff", F.col("tick_close") - F.col("bar_close"))

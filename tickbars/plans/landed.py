@@ -16,7 +16,6 @@ from tickbars import schemas
 from tickbars.functions import ticks as T
 from tickbars.session import use_utc
 from tickbars.sources.quotes import read_quote_responses
-from tickbars.sources.scan import spread_small_scan
 from tickbars.sources.tick_log import read_tick_log
 
 TICK_LOG = "tick_messages"
@@ -29,29 +28,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def tick_log(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC,
-             spread: bool = True) -> DataFrame:
-    """The landed log's messages of ``topic`` (all topics for None).
-
-    ``spread`` spreads a log landed in few files over all cores before payloads
-    are parsed; plain reads leave it off.
-    """
+def tick_log(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC) -> DataFrame:
+    """The landed log's messages of ``topic`` (all topics for None)."""
     use_utc(spark)
-    log = read_tick_log(spark, table_path(data_dir, TICK_LOG), topic=topic)
-    return spread_small_scan(log) if spread else log
+    return read_tick_log(spark, table_path(data_dir, TICK_LOG), topic=topic)
 
 
 def tick_log_stream(spark: SparkSession, data_dir: str, topic: str | None = schemas.TICK_TOPIC,
-                    max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed log read as a stream from its earliest message.
 
-    The landed log is a few large files, so each micro-batch is spread over all
-    cores before payloads are parsed (``spread=False`` keeps the file splits).
+    The file stream takes a folder or a pattern, but not the path of one file.  A pattern
+    serves both a log stored as one file and one stored as a folder of part files.
     """
     use_utc(spark)
-    log = read_tick_log(spark, data_dir, topic=topic, streaming=True,
-                        file_glob=f"{TICK_LOG}.parquet", max_files_per_trigger=max_files_per_trigger)
-    return log.repartition(spark.sparkContext.defaultParallelism) if spread else log
+    return read_tick_log(spark, f"{data_dir.rstrip('/')}/{TICK_LOG}.parque[t]", topic=topic, streaming=True,
+                         max_files_per_trigger=max_files_per_trigger)
 
 
 def decoded_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +72,9 @@ def quote_responses(spark: SparkSession, data_dir: str, tickers=None) -> DataFra
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_small_scan(spark.read.parquet(table_path(data_dir, CSV_LINES)))
+    return spark.read.parquet(table_path(data_dir, CSV_LINES))
 
 
 def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_small_scan(spark.read.parquet(table_path(data_dir, JSON_LINES)))
+    return spark.read.parquet(table_path(data_dir, JSON_LINES))

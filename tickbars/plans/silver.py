@@ -24,7 +24,6 @@ from tickbars.session import scratch_dir
 from tickbars.sources.bar_files import land_lines, read_bars_json
 from tickbars.sources.tables import overwrite_by_symbol, read_symbol, read_table
 
-EXACT_SCALE = 6
 SILVER_COLUMNS = ("symbol", "date", "daily_close", "daily_high", "daily_low", "daily_volume")
 
 
@@ -33,17 +32,17 @@ def with_trade_date(bars: DataFrame) -> DataFrame:
     return bars.withColumn("date", trade_date(F.col("timestamp")))
 
 
-def silver_rows(bars: DataFrame, exact_scale: int | None = EXACT_SCALE) -> DataFrame:
-    return daily_rollup(with_trade_date(bars), exact_scale).select(*SILVER_COLUMNS)
+def silver_rows(bars: DataFrame) -> DataFrame:
+    return daily_rollup(with_trade_date(bars)).select(*SILVER_COLUMNS)
 
 
-def run_silver(spark: SparkSession, src: str, dst: str, exact_scale: int | None = EXACT_SCALE) -> None:
+def run_silver(spark: SparkSession, src: str, dst: str) -> None:
     """Recompute silver from every JSON bar file under ``src`` and replace the table at ``dst``.
 
     The whole table is overwritten (symbols absent from the input disappear),
     partitioned by symbol, rows sorted by date within each symbol's files.
     """
-    rows = silver_rows(read_bars_json(spark, src), exact_scale)
+    rows = silver_rows(read_bars_json(spark, src))
     overwrite_by_symbol(rows, dst, sorted_by=("date",))
 
 
@@ -85,7 +84,7 @@ def silver_symbol_read(spark: SparkSession, data_dir: str, symbol: str = "QZNT",
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank nor exactly one JSON object (each occurrence)."""
-    return lines.where(~is_blank(F.col("line")) & ~J.is_object(J.parse(F.col("line")))) \
+    return J.evaluate_once(lines.where(~is_blank(F.col("line"))), "_doc", J.parse(F.col("line"))).where(~J.is_object(F.col("_doc"))) \
         .select("source_file", "line")
 
 
@@ -102,8 +101,7 @@ def json_bar_timestamp_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     Classes: ISO-8601 text, other text, a JSON number, absent or null.
     """
     lines = landed.json_lines(spark, data_dir)
-    doc = J.parse(F.col("line"))
-    records = lines.withColumn("_doc", doc).where(J.is_object(F.col("_doc")))
+    records = J.evaluate_once(lines, "_doc", J.parse(F.col("line"))).where(J.is_object(F.col("_doc")))
     ts = J.field(F.col("_doc"), "timestamp")
     text = J.as_string(ts)
     text_ok = J.is_string(ts) & iso_timestamp(text).isNotNull()
@@ -121,16 +119,15 @@ def json_records(lines: DataFrame) -> DataFrame:
     Same rules as the file reader: blank lines give nothing, non-objects give
     NULL fields, and only ISO-8601 timestamp text yields a date.
     """
-    doc = J.parse(F.col("line"))
-    recs = lines.where(~is_blank(F.col("line"))).withColumn("_doc", doc)
+    recs = J.evaluate_once(lines.where(~is_blank(F.col("line"))), "_doc", J.parse(F.col("line")))
     obj = J.is_object(F.col("_doc"))
     symbol = F.when(obj, F.try_variant_get(F.col("_doc"), "$.symbol", "string"))
     ts_text = F.when(obj, F.try_variant_get(F.col("_doc"), "$.timestamp", "string"))
     return recs.select("source_file", symbol.alias("symbol"), trade_date(ts_text).alias("date"))
 
 
-SILVER_STATE_SCHEMA = ("symbol STRING, date DATE, sum_close DECIMAL(38,6), n_close BIGINT, "
-                       "daily_high DOUBLE, daily_low DOUBLE, sum_volume DECIMAL(38,6), n_volume BIGINT, "
+SILVER_STATE_SCHEMA = ("symbol STRING, date DATE, sum_close DOUBLE, n_close BIGINT, "
+                       "daily_high DOUBLE, daily_low DOUBLE, sum_volume DOUBLE, n_volume BIGINT, "
                        "n_records BIGINT")
 
 
@@ -147,10 +144,10 @@ def list_files(spark: SparkSession, src: str) -> DataFrame:
     return listing.select(F.col("path").alias("file_path"))
 
 
-def merge_silver(spark: SparkSession, src: str, work: str, scale: int = EXACT_SCALE) -> DataFrame:
+def merge_silver(spark: SparkSession, src: str, work: str) -> DataFrame:
     """Merge JSON bar files under ``src`` not yet merged into the silver table at ``work``.
 
-    ``work`` holds three tables: ``state`` (exact sums and counts per symbol
+    ``work`` holds three tables: ``state`` (sums and counts per symbol
     and day), ``silver`` (the daily rows) and ``ledger`` (files merged so far).
     Only files missing from the ledger are read, and only the symbols they touch
     are recombined with their stored state and rewritten; rerunning a merge over
@@ -167,7 +164,7 @@ def merge_silver(spark: SparkSession, src: str, work: str, scale: int = EXACT_SC
     paths = [r["file_path"] for r in candidates.collect()]
     if not paths:
         return read_silver(spark, f"{work}/silver")
-    new_state = silver_state(with_trade_date(read_bars_json(spark, paths)), scale)
+    new_state = silver_state(with_trade_date(read_bars_json(spark, paths)))
     state_path = f"{work}/state"
     if ledger is not None:
         touched = new_state.select("symbol").distinct()

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tickbars import schemas
 from tickbars.functions import ticks as T
 from tickbars.functions.timeparse import seconds_between, timestamp_to_epoch_text
-from tickbars.operators.measures import mean
 from tickbars.operators.ordered import latest_by, prefix_max_before
 from tickbars.operators.rollups import minute_bars, tick_daily_rollup as _tick_daily_rollup
 from tickbars.operators.windows import closed_windows, moving_average as _moving_average
@@ -23,8 +22,6 @@ from tickbars.plans import landed
 from tickbars.session import checkpoint_root, scratch_dir
 from tickbars.sources.tick_log import as_log_messages, read_tick_log, write_tick_log
 
-# Means are exact (DECIMAL sums) so results do not depend on task layout.
-EXACT_SCALE = 6
 LATENESS_SECONDS = 120
 
 
@@ -33,12 +30,12 @@ def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No lateness cut: every usable tick counts in its five windows.
     """
-    return _moving_average(landed.usable_ticks(spark, data_dir), exact_scale=EXACT_SCALE)
+    return _moving_average(landed.usable_ticks(spark, data_dir))
 
 
 def tick_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and UTC day: mean, highest and lowest price and the tick count."""
-    return _tick_daily_rollup(landed.usable_ticks(spark, data_dir), exact_scale=EXACT_SCALE)
+    return _tick_daily_rollup(landed.usable_ticks(spark, data_dir))
 
 
 def latest_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +46,7 @@ def latest_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ticks = landed.usable_ticks(spark, data_dir)
     grouped = ticks.groupBy("symbol", F.window("event_time", "5 minutes", "1 minute").alias("w"))
-    windows = grouped.agg(mean("price", EXACT_SCALE).alias("avg_price"), F.count(F.lit(1)).alias("n_ticks"),
+    windows = grouped.agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n_ticks"),
                           F.max("event_time").alias("_newest")).select(
         "symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "avg_price", "n_ticks", "_newest")
@@ -123,7 +120,7 @@ def tick_log_range_read(spark: SparkSession, data_dir: str, start: str = "2025-0
 
     The range filter reaches the Parquet scan; payloads are returned untouched.
     """
-    log = landed.tick_log(spark, data_dir, spread=False)
+    log = landed.tick_log(spark, data_dir)
     in_range = (F.col("timestamp") >= F.lit(start).cast("timestamp")) & \
                (F.col("timestamp") < F.lit(end).cast("timestamp"))
     return log.where(in_range).select("partition", "offset", "timestamp", "value")
@@ -131,7 +128,7 @@ def tick_log_range_read(spark: SparkSession, data_dir: str, start: str = "2025-0
 
 def tick_log_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log partition: message count, offset range and gaps, log-time range, NULL values."""
-    log = landed.tick_log(spark, data_dir, spread=False)
+    log = landed.tick_log(spark, data_dir)
     out = log.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_messages"), F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"), F.min("timestamp").alias("first_time"),

@@ -4,8 +4,9 @@ Reading with a declared schema skips inference passes and keeps partition
 values such as symbol ``0417`` as text.
 """
 
-# Raw CSV bar files: fields bind by position; a sixth-plus field is ignored.
-CSV_BAR = "symbol STRING, timestamp STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE"
+# Raw CSV bar files: fields bind by position; a sixth-plus field is ignored.  Prices are read
+# as text, because Spark's number parser also takes NaN, Infinity, 1d and hexadecimal digits.
+CSV_BAR = "symbol STRING, timestamp STRING, open STRING, high STRING, low STRING, close STRING"
 
 # Raw JSON bar lines.  The timestamp mixes text and numbers, so it is read as text.
 JSON_BAR = ("symbol STRING, timestamp STRING, open DOUBLE, high DOUBLE, low DOUBLE, "

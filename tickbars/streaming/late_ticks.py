@@ -11,7 +11,7 @@ rule used for the per-day replays instead:
   and appended to the output once.
 
 The state between batches is two small tables written per batch id: the open
-windows' exact partial sums and the newest event time.  A replayed batch reads
+windows' partial sums and the newest event time.  A replayed batch reads
 the previous batch's state and overwrites its own outputs, so the result is
 exactly-once although ``foreachBatch`` itself runs at least once.
 """
@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
-from tickbars.operators.measures import exact_sum
 from tickbars.operators.windows import LENGTH, SLIDE
 from tickbars.sources.tables import CSV_RESULT_OPTIONS
 from tickbars.streaming.runner import drain
 
 PARTIAL_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
-                  "sum_price DECIMAL(38,6), n_ticks BIGINT")
+                  "sum_price DOUBLE, n_ticks BIGINT")
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -40,9 +39,9 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
 
 def _window_partials(ticks: DataFrame, length: str, slide: str) -> DataFrame:
     grouped = ticks.groupBy("symbol", F.window("event_time", length, slide).alias("w"))
-    out = grouped.agg(exact_sum("price").alias("sum_price"), F.count(F.lit(1)).alias("n_ticks"))
+    out = grouped.agg(F.sum("price").alias("sum_price"), F.count(F.lit(1)).alias("n_ticks"))
     return out.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      F.col("sum_price").cast("decimal(38,6)").alias("sum_price"), "n_ticks")
+                      "sum_price", "n_ticks")
 
 
 def batch_processor(work: str, out: str, lateness_seconds: int = 120, length: str = LENGTH,
@@ -83,7 +82,7 @@ def batch_processor(work: str, out: str, lateness_seconds: int = 120, length: st
         (closed.select("symbol", "window_start", "window_end", mean, F.col("n_ticks").cast("bigint"))
                .write.mode("overwrite").options(**CSV_RESULT_OPTIONS).csv(f"{out}/batch_id={batch_id}"))
         still_open.select(*[F.col(c) for c in ("symbol", "window_start", "window_end")],
-                          F.col("sum_price").cast("decimal(38,6)"), F.col("n_ticks").cast("bigint")) \
+                          "sum_price", F.col("n_ticks").cast("bigint")) \
             .write.mode("overwrite").parquet(f"{work}/open/batch_id={batch_id}")
         spark.createDataFrame([(newest,)], "newest TIMESTAMP").write.mode("overwrite") \
             .parquet(f"{work}/clock/batch_id={batch_id}")

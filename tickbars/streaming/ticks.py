@@ -17,7 +17,7 @@ from tickbars.functions import ticks as T
 from tickbars.operators.rollups import tick_daily_rollup
 from tickbars.operators.windows import LENGTH, SLIDE, sliding_mean
 from tickbars.plans import landed
-from tickbars.plans.ticks import EXACT_SCALE, quarantine
+from tickbars.plans.ticks import quarantine
 from tickbars.session import scratch_dir
 from tickbars.sources.tables import CSV_RESULT_OPTIONS, read_results_csv
 from tickbars.streaming.runner import changelog_writer, current_table, drain
@@ -26,7 +26,7 @@ LATENESS = "2 minutes"
 
 
 def moving_average_stream(ticks: DataFrame, *, lateness: str = LATENESS, length: str = LENGTH,
-                          slide: str = SLIDE, exact_scale: int | None = EXACT_SCALE) -> DataFrame:
+                          slide: str = SLIDE) -> DataFrame:
     """Sliding-window mean price per symbol on a tick stream, closed by a watermark.
 
     Spark's own semantics: a window is emitted once, when the watermark passes
@@ -35,7 +35,7 @@ def moving_average_stream(ticks: DataFrame, *, lateness: str = LATENESS, length:
     :mod:`tickbars.streaming.late_ticks`.
     """
     return sliding_mean(ticks.withWatermark("event_time", lateness), "event_time", "price",
-                        length=length, slide=slide, exact_scale=exact_scale)
+                        length=length, slide=slide)
 
 
 def moving_average_csv_writer(windows: DataFrame, out: str, checkpoint: str):
@@ -124,7 +124,7 @@ def tick_daily_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = scratch_dir(spark, "tick_daily_stream")
     ticks = landed.usable(T.decode_messages(landed.tick_log_stream(spark, data_dir)))
-    drain(changelog_writer(tick_daily_rollup(ticks, EXACT_SCALE), f"{work}/changes", f"{work}/checkpoint"))
+    drain(changelog_writer(tick_daily_rollup(ticks), f"{work}/changes", f"{work}/checkpoint"))
     return current_table(spark, f"{work}/changes", DAILY_KEYS, DAILY_VALUES)
 
 
