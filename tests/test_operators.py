@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickbars.operators.ordered import first_n, latest_by, prefix_max_before, with_previous
@@ -83,3 +84,27 @@ def test_sliding_windows_match_brute_force(spark):
     for key, prices in expect.items():
         assert got[key][1] == len(prices)
         assert abs(got[key][0] - sum(prices) / len(prices)) < 1e-9
+
+
+def test_compaction_keeps_rows_and_lessens_files(spark, tmp_path):
+    from tickbars.sources.tables import append_by_symbol, compact_by_symbol, compacted_path, read_table
+    table, schema = str(tmp_path / "table"), "price DOUBLE, symbol STRING"
+    rows = [(1.0, "0417"), (1.0, "0417"), (2.0, None), (3.0, " A")]
+    assert compacted_path(spark, table) == table
+    for _ in range(3):
+        append_by_symbol(spark.createDataFrame(rows, schema), table)
+    for _ in range(2):
+        compact = compact_by_symbol(spark, table, schema)
+        assert compacted_path(spark, table) == compact
+        got = [tuple(r) for r in read_table(spark, compact, schema).collect()]
+        assert sorted(got, key=str) == sorted(3 * rows, key=str)
+        assert len(list((tmp_path / "table_copies").glob(f"{compact.rsplit('/', 1)[1]}/*/*.parquet"))) == 3
+
+
+def test_only_a_missing_table_counts_as_absent(spark, tmp_path):
+    from tickbars.sources.tables import read_if_present
+    assert read_if_present(spark, str(tmp_path / "none")) is None
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        read_if_present(spark, str(tmp_path / "damaged")).count()

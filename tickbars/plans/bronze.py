@@ -27,7 +27,7 @@ from tickbars.operators.windows import sliding_mean
 from tickbars.plans import landed
 from tickbars.session import scratch_dir
 from tickbars.sources.bar_files import land_lines, read_bars_csv
-from tickbars.sources.tables import append_by_symbol, overwrite_symbols, read_symbol, read_table
+from tickbars.sources.tables import append_by_symbol, compact_by_symbol, overwrite_symbols, read_symbol, read_table
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +83,11 @@ def with_run_number(table: DataFrame) -> DataFrame:
     return table.join(F.broadcast(ranked), on="ingestion_timestamp", how="left")
 
 
+def compact_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite the bronze table at ``path`` as fewer, larger files per symbol and read it back."""
+    return read_bronze(spark, compact_by_symbol(spark, path, schemas.BRONZE))
+
+
 def bronze_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bronze load twice over the same files, as a retry does: every row twice."""
     src, dst = land_csv_files(spark, data_dir), scratch_dir(spark, "bronze")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickbars.operators.ordered import latest_by
+from tickbars.operators.rollups import minute_bars
 from tickbars.plans import landed
-from tickbars.plans.bronze import csv_bars
-from tickbars.plans.silver import json_records
+from tickbars.plans.bronze import BRONZE_ROWS_SQL, csv_bars
+from tickbars.plans.silver import DAILY_CANDLES_SQL, SILVER_RECORDS_SQL, daily_candles, json_records
+from tickbars.plans.ticks import TICK_MINUTE_BARS_SQL, USABLE_TICKS_SQL
 
 
 def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +102,6 @@ def tick_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     bar close; large differences point at a shifted clock or a wrong file.
     Both sides are reduced to one row per (symbol, minute) before they meet.
     """
-    from tickbars.operators.ordered import latest_by
-    from tickbars.operators.rollups import minute_bars
-
     ticks = minute_bars(landed.usable_ticks(spark, data_dir)).select(
         "symbol", "minute", "n_ticks", *[F.col(c).alias(f"tick_{c}") for c in ("open", "high", "low", "close")])
     keyed = csv_bars(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("event_timestamp").isNotNull()) \
@@ -114,11 +114,35 @@ def tick_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.withColumn("close_diff", F.col("tick_close") - F.col("bar_close"))
 
 
+def minute_bar_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars of both feeds: the last complete CSV bar of a minute, else the bar built from its ticks."""
+    prices = ("open", "high", "low", "close")
+    complete = csv_bars(spark, data_dir).dropna(subset=["symbol", "event_timestamp", *prices]) \
+        .withColumn("minute", F.date_trunc("minute", "event_timestamp"))
+    filed = latest_by(complete, group=["symbol", "minute"], order=["source_file", "line_no"], values=prices) \
+        .select("symbol", "minute", F.struct(*prices, F.lit("csv").alias("source")).alias("filed"))
+    built = minute_bars(landed.usable_ticks(spark, data_dir)) \
+        .select("symbol", "minute", F.struct(*prices, F.lit("tick").alias("source")).alias("built"))
+    return filed.join(built, ["symbol", "minute"], "full") \
+        .select("symbol", "minute", F.coalesce("filed", "built").alias("bar")).select("symbol", "minute", "bar.*")
+
+
+def price_change_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest tick price against its last close of an earlier day.
+
+    Ticks stamped after their log time are left out: a bad clock would freeze the board.
+    """
+    timely = landed.usable_ticks(spark, data_dir).where("event_time <= log_time")
+    latest = latest_by(timely, group=["symbol"], order=["event_time", "msg_id"], values=["event_time", "price"])
+    closes = daily_candles(landed.json_lines(spark, data_dir)).where("close IS NOT NULL").select("symbol", "date", "close")
+    earlier = latest.join(closes, (latest["symbol"] == closes["symbol"]) & (closes["date"] < F.to_date("event_time")), "left")
+    return earlier.groupBy(latest["symbol"], "event_time", "price").agg(
+        F.max("date").alias("prev_date"), F.max_by("close", "date").alias("prev_close")) \
+        .withColumn("change_ratio", F.when(F.col("prev_close") != 0, F.col("price") / F.col("prev_close")))
+
+
 # Reference SQL (DuckDB dialect, tables as views named after them).
 def _feed_rows_sql() -> str:
-    from tickbars.plans.bronze import BRONZE_ROWS_SQL
-    from tickbars.plans.silver import SILVER_RECORDS_SQL
-    from tickbars.plans.ticks import USABLE_TICKS_SQL
     return f"""
 SELECT 'tick' AS feed, symbol, CAST(event_time AS DATE) AS date FROM ({USABLE_TICKS_SQL})
 UNION ALL
@@ -150,3 +174,31 @@ SELECT canonical, spelling, feed, n_rows
 FROM spellings
 QUALIFY count(DISTINCT spelling) OVER (PARTITION BY canonical) >= 2
 """
+
+COMPLETED_BARS_SQL = f"""
+WITH filed AS (
+    SELECT symbol, date_trunc('minute', event_timestamp) AS minute, open, high, low, close
+    FROM ({BRONZE_ROWS_SQL})
+    WHERE symbol IS NOT NULL AND event_timestamp IS NOT NULL
+      AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, minute ORDER BY CAST(source_file AS BLOB) DESC, line_no DESC) = 1
+)
+SELECT *, 'csv' AS source FROM filed
+UNION ALL
+SELECT symbol, minute, open, high, low, close, 'tick'
+FROM ({TICK_MINUTE_BARS_SQL}) AS t
+WHERE NOT EXISTS (FROM filed AS f WHERE f.symbol = t.symbol AND f.minute = t.minute)
+"""
+
+PRICE_BOARD_SQL = f"""
+WITH latest AS (
+    SELECT symbol, event_time, price
+    FROM ({USABLE_TICKS_SQL})
+    WHERE event_time <= CAST(log_time AS TIMESTAMP)
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, msg_id DESC) = 1
+)
+SELECT l.symbol, l.event_time, l.price, c.date AS prev_date, c.close AS prev_close, l.price / nullif(c.close, 0) AS change_ratio
+FROM latest AS l LEFT JOIN ({DAILY_CANDLES_SQL}) AS c
+  ON c.symbol = l.symbol AND c.date < CAST(l.event_time AS DATE) AND c.close IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY l.symbol ORDER BY c.date DESC NULLS LAST) = 1
+"""

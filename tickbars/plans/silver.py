@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from tickbars import schemas
 from tickbars.functions import jsonvalues as J
 from tickbars.functions.bars import is_blank
-from tickbars.functions.timeparse import iso_timestamp, trade_date
-from tickbars.operators.rollups import daily_rollup, sort_daily
+from tickbars.functions.timeparse import epoch_seconds_to_timestamp, iso_timestamp, trade_date
+from tickbars.operators.rollups import combine_silver_state, daily_rollup, finish_silver_state, silver_state, sort_daily
 from tickbars.plans import landed
 from tickbars.session import scratch_dir
 from tickbars.sources.bar_files import land_lines, read_bars_json
-from tickbars.sources.tables import overwrite_by_symbol, read_symbol, read_table
+from tickbars.sources.tables import overwrite_by_symbol, overwrite_symbols, read_if_present, read_symbol, read_table
 
 SILVER_COLUMNS = ("symbol", "date", "daily_close", "daily_high", "daily_low", "daily_volume")
 
@@ -98,7 +98,8 @@ def json_bar_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_bar_timestamp_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per JSON bar file: how each record writes its timestamp.
 
-    Classes: ISO-8601 text, other text, a JSON number, absent or null.
+    Classes: ISO-8601 text, a JSON number, absent or null, and anything else (other text,
+    a boolean, an object or an array).
     """
     lines = landed.json_lines(spark, data_dir)
     records = J.evaluate_once(lines, "_doc", J.parse(F.col("line"))).where(J.is_object(F.col("_doc")))
@@ -108,11 +109,38 @@ def json_bar_timestamp_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(text_ok).alias("n_text_ok"),
-        F.count_if(J.is_string(ts) & ~F.coalesce(text_ok, F.lit(False))).alias("n_text_bad"),
+        F.count_if(~(F.coalesce(text_ok, F.lit(False)) | J.is_number(ts) | ts.isNull() | J.is_null(ts))).alias("n_text_bad"),
         F.count_if(J.is_number(ts)).alias("n_number"),
         F.count_if(ts.isNull() | J.is_null(ts)).alias("n_missing"))
 
 
+def daily_candles(lines: DataFrame) -> DataFrame:
+    """True daily candles from raw JSON bar lines: first open, high, low, last close, total volume.
+
+    Timestamps may be ISO-8601 text or epoch seconds.  Bars equal in symbol, time, prices and
+    volume are one bar, whatever file they come from.  Of several bars at the first or last
+    moment of a day the greatest price counts.
+    """
+    doc = F.col("_doc")
+    records = J.evaluate_once(lines, "_doc", J.parse(F.col("line"))).where(J.is_object(doc))
+    stamp = J.field(doc, "timestamp")
+    time = F.coalesce(iso_timestamp(J.as_string(stamp)), epoch_seconds_to_timestamp(J.as_decimal(stamp)))
+    numbers = ("open", "high", "low", "close", "volume")
+    bars = records.select(J.as_string(J.field(doc, "symbol")).alias("symbol"), time.alias("time"),
+                          *[J.as_double(J.field(doc, c)).alias(c) for c in numbers]) \
+        .where(F.col("symbol").isNotNull() & F.col("time").isNotNull()).distinct()
+    first = F.when(F.col("open").isNotNull(), F.struct("time", -F.col("open")))
+    last = F.when(F.col("close").isNotNull(), F.struct("time", "close"))
+    return bars.groupBy("symbol", F.to_date("time").alias("date")).agg(
+        F.min_by("open", first).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", last).alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_bars"))
+
+
+def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily candles per symbol from the raw JSON bars, repeated bars counted once."""
+    return daily_candles(landed.json_lines(spark, data_dir))
+
+
 def json_records(lines: DataFrame) -> DataFrame:
     """Silver records from archived lines: ``source_file, symbol, date``.
 
@@ -131,13 +159,6 @@ SILVER_STATE_SCHEMA = ("symbol STRING, date DATE, sum_close DOUBLE, n_close BIGI
                        "n_records BIGINT")
 
 
-def _merged_files(spark: SparkSession, ledger: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("file_path STRING, merged_at TIMESTAMP").parquet(ledger)
-    except Exception:  # no ledger yet: nothing merged
-        return None
-
-
 def list_files(spark: SparkSession, src: str) -> DataFrame:
     """Paths of the data files under ``src`` (file contents are not read)."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
@@ -153,10 +174,7 @@ def merge_silver(spark: SparkSession, src: str, work: str) -> DataFrame:
     are recombined with their stored state and rewritten; rerunning a merge over
     the same files changes nothing.  Returns the silver table.
     """
-    from tickbars.operators.rollups import combine_silver_state, finish_silver_state, silver_state
-    from tickbars.sources.tables import overwrite_symbols
-
-    ledger = _merged_files(spark, f"{work}/ledger")
+    ledger = read_if_present(spark, f"{work}/ledger", "file_path STRING, merged_at TIMESTAMP")
     candidates = list_files(spark, src)
     if ledger is not None:
         candidates = candidates.join(ledger.select("file_path"), on="file_path", how="left_anti")
@@ -250,9 +268,31 @@ WITH records AS (
 )
 SELECT source_file, count(*) AS n_records,
        count(*) FILTER (WHERE kind = 'VARCHAR' AND parsed IS NOT NULL) AS n_text_ok,
-       count(*) FILTER (WHERE kind = 'VARCHAR' AND parsed IS NULL) AS n_text_bad,
+       count(*) FILTER (WHERE parsed IS NULL AND kind NOT IN {_NUMBERS} AND kind <> 'NULL') AS n_text_bad,
        count(*) FILTER (WHERE kind IN {_NUMBERS}) AS n_number,
        count(*) FILTER (WHERE kind IS NULL OR kind = 'NULL') AS n_missing
 FROM typed
 GROUP BY source_file
 """
+
+DAILY_CANDLES_SQL = f"""
+WITH records AS (
+    SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj FROM json_bar_lines
+), bars AS (
+    SELECT DISTINCT CASE WHEN json_type(obj, '$.symbol') = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS symbol,
+           CASE WHEN json_type(obj, '$.timestamp') = 'VARCHAR'
+                THEN CAST(TRY_CAST(json_extract_string(obj, '$.timestamp') AS TIMESTAMPTZ) AS TIMESTAMP)
+                WHEN json_type(obj, '$.timestamp') IN {_NUMBERS} AND abs(CAST(json_extract(obj, '$.timestamp') AS DOUBLE)) < 1e12
+                THEN make_timestamp(CAST(CAST(json_extract(obj, '$.timestamp') AS DECIMAL(38, 6)) * 1000000 AS BIGINT)) END AS time,
+           {", ".join(f"CASE WHEN json_type(obj, '$.{c}') IN {_NUMBERS} THEN CAST(json_extract(obj, '$.{c}') AS DOUBLE) END AS {c}"
+                      for c in ("open", "high", "low", "close", "volume"))}
+    FROM records
+)
+SELECT symbol, CAST(time AS DATE) AS date,
+       first(open ORDER BY time, open DESC) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       first(close ORDER BY time DESC, close DESC) FILTER (WHERE close IS NOT NULL) AS close,
+       sum(volume) AS volume, count(*) AS n_bars
+FROM bars
+WHERE symbol IS NOT NULL AND time IS NOT NULL
+GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ Symbols compare exactly: ``QZNT``, ``qznt`` and `` QZNT`` are different.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars import schemas
@@ -89,25 +89,75 @@ def clock_skew_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
                         seconds_between(F.col("event_time"), F.col("log_time")).alias("skew_seconds"))
 
 
-def late_tick_audit(spark: SparkSession, data_dir: str, bucket: str = "minute") -> DataFrame:
-    """Ticks a 2-minute watermark drops as late when the log is read in log-time order.
+def with_watermark(ticks: DataFrame, bucket: str = "minute") -> DataFrame:
+    """Add ``watermark``, how far event time had advanced when each tick landed.
 
-    The watermark before a tick is the greatest event time among earlier ticks
-    (by log time, then ``msg_id``) that were not stamped after their own log
-    time, minus 2 minutes.  The scan is split into log-time buckets so no task
+    That is the greatest event time among earlier ticks (by log time, then
+    ``msg_id``) that were not stamped after their own log time, minus 2 minutes;
+    NULL if there is none.  The scan is split into log-time buckets so no task
     holds the whole log.
     """
-    ticks = landed.usable_ticks(spark, data_dir)
     eligible = F.when(F.col("event_time") <= F.col("log_time"), F.col("event_time"))
     scanned = prefix_max_before(ticks.withColumn("_eligible", eligible), group=[],
                                 order=["log_time", "msg_id"], bucket=F.date_trunc(bucket, "log_time"),
                                 value="_eligible", out="_newest_before")
-    watermark = F.col("_newest_before") - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-    late = scanned.withColumn("watermark", watermark).where(F.col("event_time") < F.col("watermark"))
+    return scanned.withColumn("watermark", F.col("_newest_before") - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS"))
+
+
+def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks a 2-minute watermark drops as late when the log is read in log-time order."""
+    late = with_watermark(landed.usable_ticks(spark, data_dir)).where(F.col("event_time") < F.col("watermark"))
     return late.select("msg_id", "symbol", "event_time", "log_time", "watermark",
                        seconds_between(F.col("watermark"), F.col("event_time")).alias("behind_seconds"))
 
 
+def moving_average_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows that closed before all their ticks had landed: the mean as published and the full mean."""
+    ticks = with_watermark(landed.usable_ticks(spark, data_dir)).select("symbol", "event_time", "price", "watermark")
+    window = F.window("event_time", "5 minutes", "1 minute")
+    missed = F.coalesce(F.col("watermark") >= F.col("window.end"), F.lit(False))
+    grouped = ticks.select("symbol", "price", "watermark", window.alias("window")).groupBy("symbol", "window").agg(
+        F.avg(F.when(~missed, F.col("price"))).alias("avg_published"), F.count_if(~missed).alias("n_published"),
+        F.avg("price").alias("avg_corrected"), F.count(F.lit(1)).alias("n_corrected"))
+    return grouped.where("n_published < n_corrected").select(
+        "symbol", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "avg_published", "n_published", "avg_corrected", "n_corrected")
+
+
+def with_mean_before(ticks: DataFrame, minutes: int = 5) -> DataFrame:
+    """Add ``avg_before`` and ``n_before``: mean and count of the symbol's prices in the minutes before each tick.
+
+    The range reaches from ``minutes`` before the tick (inclusive) to the tick's event time
+    (exclusive).  Time is cut into blocks of that length, and each tick is also sent to the
+    next block as a guest.  The range then consists of the home ticks before the tick and of
+    the latest guests: two running totals, so no tick's range is summed anew.
+    """
+    length = minutes * 60_000_000
+    time = F.unix_micros("event_time")
+    block = F.floor(time / length)
+    dealt = ticks.withColumn("_place", F.explode(F.array(
+        F.struct(block.alias("block"), F.lit(False).alias("guest")), F.struct((block + 1).alias("block"), F.lit(True).alias("guest"))))) \
+        .withColumn("_from", F.when(F.col("_place.guest"), time).otherwise(time - length)).withColumn("_time", time)
+    guest = F.col("_place.guest")
+    home = Window.partitionBy("symbol", "_place.block")
+    before = home.orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
+    since = home.orderBy(F.desc("_from")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own, visiting = F.when(~guest, F.col("price")), F.when(guest, F.col("price"))
+    summed = dealt.withColumns({"_sum": F.sum(own).over(before), "_n": F.count(own).over(before),
+                                "_guest_sum": F.sum(visiting).over(since), "_guest_n": F.count(visiting).over(since)}).where(~guest)
+    n = F.col("_n") + F.col("_guest_n")
+    total = F.coalesce("_sum", F.lit(0.0)) + F.coalesce("_guest_sum", F.lit(0.0))
+    return summed.select(*ticks.columns, F.when(n > 0, total / n).alias("avg_before"), n.alias("n_before"))
+
+
+def tick_spike_alerts(spark: SparkSession, data_dir: str, limit: float = 0.05) -> DataFrame:
+    """Ticks whose price differs by at least ``limit`` from the symbol's mean of the 5 minutes before."""
+    ticks = landed.usable_ticks(spark, data_dir).select("msg_id", "symbol", "event_time", "price")
+    jump = F.abs(F.col("price") - F.col("avg_before"))
+    # The tolerance takes up rounding of the mean.
+    return with_mean_before(ticks).where((jump > 0) & (jump >= limit * (1 - 1e-9) * F.abs("avg_before")))
+
+
 def latest_tick_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's most recent price: greatest event time, ties to the greatest msg_id."""
     return latest_by(landed.usable_ticks(spark, data_dir), group=["symbol"],
@@ -316,20 +366,47 @@ FROM ({USABLE_TICKS_SQL})
 GROUP BY ALL
 """
 
+WATERMARKS_SQL = f"""
+SELECT *, max(CASE WHEN event_time <= CAST(log_time AS TIMESTAMP) THEN event_time END)
+              OVER (ORDER BY log_time, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+          - INTERVAL 120 SECOND AS watermark
+FROM ({USABLE_TICKS_SQL})
+"""
+
 LATE_TICKS_SQL = f"""
-WITH ticks AS ({USABLE_TICKS_SQL}),
-scanned AS (
-    SELECT *, max(CASE WHEN event_time <= CAST(log_time AS TIMESTAMP) THEN event_time END)
-                  OVER (ORDER BY log_time, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-              - INTERVAL 120 SECOND AS watermark
-    FROM ticks
-)
 SELECT msg_id, symbol, event_time, CAST(log_time AS TIMESTAMP) AS log_time, watermark,
        (epoch_us(watermark) - epoch_us(event_time)) / 1000000.0 AS behind_seconds
-FROM scanned
+FROM ({WATERMARKS_SQL})
 WHERE event_time < watermark
 """
 
+CORRECTED_WINDOWS_SQL = f"""
+WITH placed AS (
+    SELECT symbol, price, watermark,
+           time_bucket(INTERVAL 1 MINUTE, event_time) - INTERVAL 1 MINUTE * unnest(range(5)) AS window_start
+    FROM ({WATERMARKS_SQL})
+), judged AS (
+    SELECT *, coalesce(watermark >= window_start + INTERVAL 5 MINUTE, false) AS missed FROM placed
+)
+SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       avg(price) FILTER (WHERE NOT missed) AS avg_published, count(*) FILTER (WHERE NOT missed) AS n_published,
+       avg(price) AS avg_corrected, count(*) AS n_corrected
+FROM judged
+GROUP BY symbol, window_start
+HAVING bool_or(missed)
+"""
+
+SPIKES_SQL = f"""
+WITH scanned AS (
+    SELECT msg_id, symbol, event_time, price, avg(price) OVER before AS avg_before, count(*) OVER before AS n_before
+    FROM ({USABLE_TICKS_SQL})
+    WINDOW before AS (PARTITION BY symbol ORDER BY event_time
+                      RANGE BETWEEN INTERVAL 5 MINUTE PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT * FROM scanned
+WHERE price <> avg_before AND abs(price - avg_before) >= 0.05 * (1 - 1e-9) * abs(avg_before)
+"""
+
 # Every price_ticks message, decoded: the tick keys, their JSON types and the text.
 _DECODED_SQL = f"""
 WITH messages AS (

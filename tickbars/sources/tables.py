@@ -8,6 +8,9 @@ the default partition.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,37 @@ def read_symbol(spark: SparkSession, path: str, schema: str, symbol: str,
     return read_table(spark, path, schema).where(F.col(partition_col) == F.lit(symbol))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet; other errors are raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def compacted_path(spark: SparkSession, path: str) -> str:
+    """Where the rows of a table are now: the newest compacted copy, or ``path`` itself before any compaction."""
+    copies = read_if_present(spark, f"{path}_copies/log", "folder STRING, at TIMESTAMP")
+    newest = copies and copies.agg(F.max_by("folder", "at")).first()[0]
+    return f"{path}_copies/{newest}" if newest else path
+
+
+def compact_by_symbol(spark: SparkSession, path: str, schema: str) -> str:
+    """Rewrite a table that many loads appended to as fewer, larger files per symbol; returns the new folder.
+
+    The rows go to a new folder, which counts only once it is complete and logged.  If the
+    compaction stops midway, readers and loads go on with the old one.  Loads must not run
+    at the same time; they append to :func:`compacted_path`.  Old folders are kept.
+    """
+    folder = f"copy-{uuid.uuid4().hex[:12]}"
+    append_by_symbol(read_table(spark, compacted_path(spark, path), schema), f"{path}_copies/{folder}")
+    spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("at")) \
+        .write.mode("append").parquet(f"{path}_copies/log")
+    return f"{path}_copies/{folder}"
+
+
 # Result CSV: a header, microsecond timestamps with offset, and text kept exactly
 # (the writer would otherwise trim padded symbols such as " QZNT").
 CSV_RESULT_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
