@@ -13,7 +13,7 @@ from tickbars.llm.neighbours import with_next
 from tickbars.llm.quality import quality_score, train_quality
 from tickbars.llm.sharding import hilbert_index, hilbert_shards, write_shards
 from tickbars.llm.surrogates import draw_surrogates, replace_personal_data
-from tickbars.llm.url_filter import Rule, judge_urls
+from tickbars.llm.url_filter import Rule, judge_urls, labels_by_host_words
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "re", "sto") for b in ("den", "fi", "gar", "hul", "ix", "jom", "q", "rt")]
 
@@ -154,3 +154,12 @@ def test_url_rules_and_classifier(spark):
     assert {r.verdict for r in got.values()} == {"allow", "block"}
     empty = spark.createDataFrame([], "page_id long, url string")
     assert judge_urls(empty, rules).count() == 0
+
+
+def test_url_trees_learn_from_host_words(spark):
+    hosts = [f"site{i}.example.com" for i in range(60)] + [f"www.casino-{'win' * (i % 4 + 1)}{i}.example.com" for i in range(60)]
+    urls = spark.createDataFrame([(i, f"https://{h}/en/{i}") for i, h in enumerate(hosts)] + [(-1, None), (-2, "casino")], "page_id long, url string")
+    labels = labels_by_host_words(urls)
+    assert sorted((r.verdict, r["count"]) for r in labels.groupBy("verdict").count().collect()) == [("allow", 60), ("block", 60)]
+    verdicts = {r.page_id: r.verdict for r in judge_urls(urls, (), labelled=labels).collect()}
+    assert len(verdicts) == 122 and all(verdicts[i] == ("allow" if i < 60 else "block") for i in range(120))

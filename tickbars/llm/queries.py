@@ -21,7 +21,7 @@ from tickbars.llm.passages import remove_repeated_passages
 from tickbars.llm.quality import quality_score, train_quality
 from tickbars.llm.sharding import hilbert_shards
 from tickbars.llm.surrogates import replace_personal_data
-from tickbars.llm.url_filter import Rule, judge_urls
+from tickbars.llm.url_filter import Rule, judge_urls, labels_by_host_words
 
 #: A document is kept if it is good with at least this probability.
 MIN_QUALITY = 0.3
@@ -133,6 +133,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Host, path, deciding rule and verdict of every page's URL."""
-    return judge_urls(_table(spark, sf_dir, "pages").select("page_id", "url"), URL_RULES) \
+    """Host, path, deciding rule and verdict of every page's URL; the trees learn from labels by host words."""
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES, labelled=labels_by_host_words(pages)) \
         .select("page_id", "host", "path", "rule", "verdict")

@@ -3,8 +3,8 @@
 A rule names a host and a path prefix; it fits the host and all of its subdomains, and the
 longest fitting rule decides.  URLs that no rule fits are judged by gradient-boosted trees on
 lexical features: length, depth, digit ratio, entropy, number of parameters, host shape and
-the statistics of the host's suffix.  The trees are trained on labelled URLs, by default those
-that the rules decide.
+the statistics of the host's suffix.  The trees are trained on labelled URLs.  Where no others
+are at hand, :func:`labels_by_host_words` labels URLs by the words in their hosts.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ _SHAPE = ["url_chars", "host_chars", "path_chars", "labels", "depth", "digit_rat
 _SUFFIX = ["suffix_share", "suffix_blocked"]
 
 
+#: Words in the hosts of adult, gambling, pharmacy, advertising and spam sites.
+UNWANTED_WORDS = ("ad ads adserver adult banner bet bets betting bingo casino click escort farm gambling jackpot loan loans "
+                  "pharmacy pill pills poker popup porn promo sex slots spam track tracker tracking viagra webcam xxx").split()
+
+
 class Rule(NamedTuple):
     verdict: str
     host: str
@@ -53,6 +58,13 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return fits
 
 
+def labels_by_host_words(urls: DataFrame, words: Sequence[str] = UNWANTED_WORDS, *, url_col: str = "url") -> DataFrame:
+    """(url, verdict) for every URL with a host: ``block`` if the host has one of the words between dots and hyphens."""
+    found = F.arrays_overlap(F.split(host_of(F.col(url_col)), "[.-]"), F.array(*map(F.lit, words)))
+    return urls.where(host_of(F.col(url_col)) != "") \
+        .select(F.col(url_col).alias("url"), F.when(found, "block").otherwise("allow").alias("verdict"))
+
+
 def _features(urls: DataFrame, url_col: str) -> DataFrame:
     url, host, path = F.coalesce(F.col(url_col), F.lit("")), F.col("host"), F.col("path")
     length = F.greatest(F.length(url), F.lit(1))
