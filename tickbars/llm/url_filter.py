@@ -51,7 +51,7 @@ def path_of(url: Column) -> Column:
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as a struct of name and verdict; NULL if none does."""
-    fits = F.lit(None)
+    fits = F.lit(None).cast("struct<name:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: len(r.name)):
         here = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
         fits = F.when(here, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))).otherwise(fits)
