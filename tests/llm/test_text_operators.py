@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -73,6 +74,21 @@ def test_surrogates_stay_distinct_when_draws_collide(spark):
     assert not {r.surrogate for r in got} & {v for _, v in values}
 
 
+def test_surrogates_for_values_without_free_formats(spark):
+    # Secrets and numbers are made up for this test; the phone numbers use up their format.
+    texts = ["password: ********", "password: ########", "token: 密码密码密码密", "secret=密码密码密码1", "pwd=!!!!!!!7"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert len(got) == len(set(got.values())) == len(texts)
+    assert all(len(got[i]) == len(t) and got[i].startswith(re.match(r"\w+[:=] ?", t)[0]) for i, t in enumerate(texts))
+    assert not any(c in "".join(got.values()) for c in "*#密码!")
+    used_up = [("secret", f"密{i}") for i in range(10)] + [("phone", f" {i:02}") for i in range(100)] + [("email", f"{c}@1.org") for c in "abcdefghijklmnopqrstuvwxyz"]
+    drawn = draw_surrogates(spark.createDataFrame(used_up, "kind string, value string"), "key").collect()
+    assert {(r.kind, r.value) for r in drawn} == set(used_up) and len({(r.kind, r.surrogate) for r in drawn}) == len(used_up)
+    assert not {(r.kind, r.surrogate) for r in drawn} & set(used_up)
+    assert all(r.surrogate.endswith(".org") for r in drawn if r.kind == "email")
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(7)
 

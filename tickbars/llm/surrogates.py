@@ -7,7 +7,10 @@ digits stay digits, letters stay letters of the same case, punctuation, country
 level domains and labels such as ``password=`` stay; names keep gender and script.
 
 Values with different content never share a surrogate, and no surrogate equals a value that
-occurs in the corpus: where a draw collides, it is repeated with the next number.
+occurs in the corpus: where a draw collides, it is repeated with the next number.  A format
+that leaves too few free surrogates is given up after ``FORMAT_DRAWS`` draws: from then on
+surrogates grow with every draw, so that each value gets one.  Secrets with hardly any letters
+or digits, such as rows of asterisks, become letters at once.
 
 Everything is built from DataFrame functions.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +54,9 @@ GIVEN = {
 SYLLABLES = {False: "ba den fi gor han ki lan mer no pel ras sim tor ul ven wes".split(),
              True: "ба ден фи гор хан ки лан мер но пел рас сим тор ул вен жес".split()}
 
+#: So many draws keep the exact format of a value; later ones are longer.
+FORMAT_DRAWS = 8
+
 
 def _has_personal_data(text: Column) -> Column:
     """Whether any pattern matches; all but names need one of a few characters, which is quick to rule out."""
@@ -58,8 +65,9 @@ def _has_personal_data(text: Column) -> Column:
 
 def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     """The surrogate of a value; other attempts give other surrogates."""
+    extra = 2 * max(0, attempt + 1 - FORMAT_DRAWS)
     # 128 hexadecimal digits; longer values go on with the next hash.
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(value) / 64).cast("int")), lambda i: F.sha2(
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.length(value) + extra) / 64).cast("int")), lambda i: F.sha2(
         F.concat_ws("\u0001", F.lit(key), kind, value, F.lit(str(attempt)), i.cast("string")), 512))
     stream = F.array_join(blocks, "")
 
@@ -70,21 +78,32 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     def pick(source: Column, words: Sequence[str], i: int) -> Column:
         return F.get(F.array(*map(F.lit, words)), byte(source, F.lit(i)) % len(words))
 
-    def letters(source: Column, first: str, count: int, i: Column) -> Column:
-        return F.char(F.lit(ord(first)) + byte(source, i) % count)
+    def letters(source: Column, first: str, span: Column | int, i: Column) -> Column:
+        return F.char(F.lit(ord(first)) + byte(source, i) % span)
 
     # The last label of a mail address stays; secrets made of hexadecimal digits stay so.
     stays = F.when(kind == "email", F.length(F.substring_index(value, ".", -1)) + 1).otherwise(F.lit(0))
     span = F.when(value.rlike("^[0-9a-fA-F]+$"), F.lit(6)).otherwise(F.lit(26))
+    # With fewer than four letters and digits next to nothing of a secret would change.
+    bare = (kind == "secret") & ~value.rlike(r"(?:[\p{L}\p{M}\p{N}][^\p{L}\p{M}\p{N}]*){4}")
 
     def shaped(source: Column) -> Column:
         return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(i >= F.length(value) - stays, c)
                             .when(c.rlike(r"^\d$"), letters(source, "0", 10, i))
                             .when(c.rlike(r"^\p{Ll}$"), letters(source, "a", span, i))
                             .when(c.rlike(r"^\p{Lu}$"), letters(source, "A", span, i))
+                            .when(bare | c.rlike(r"^[\p{L}\p{M}\p{N}]$"), letters(source, "a", 26, i))
                             .otherwise(c)), "")
 
+    def longer(source: Column) -> Column:
+        """More digits behind a number, more letters before anything else."""
+        more = [F.length(value) + i for i in range(extra)]
+        return F.when(kind.isin("card", "phone"), F.concat(shaped(source), *[letters(source, "0", 10, i) for i in more])) \
+            .otherwise(F.concat(*[letters(source, "a", 26, i) for i in more], shaped(source)))
+
     def address(source: Column) -> Column:
+        if extra:  # IPv4 is used up
+            return F.concat_ws(":", *[F.lower(F.substring(source, i, 4)) for i in range(1, 33, 4)])
         return F.concat_ws(".", byte(source, F.lit(0)) % 223 + 1, *[byte(source, F.lit(i)) for i in (1, 2, 3)])
 
     def name(source: Column, gender: str, cyrillic: bool) -> Column:
@@ -96,17 +115,17 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
         other = value.rlike(r"\p{IsCyrillic}")
         named = reduce(lambda rest, case: rest.when((kind == case[0]) & (other == F.lit(case[1])), name(source, *case)),
                        GIVEN, F.when(kind == "ip", address(source)))
-        return named.otherwise(shaped(source))
+        return named.otherwise(longer(source) if extra else shaped(source))
 
     return F.get(F.transform(F.array(stream), surrogate), F.lit(0))
 
 
-def draw_surrogates(values: DataFrame, key: str, max_attempts: int = 50) -> DataFrame:
+def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate) for every distinct (kind, value), all surrogates of a kind distinct and new."""
     checkpoint_root(values.sparkSession)
     values = values.select("kind", "value").distinct().checkpoint()
     waiting, settled = values, None
-    for attempt in range(max_attempts):
+    for attempt in count():
         drawn = waiting.withColumn("surrogate", _draw(F.col("kind"), F.col("value"), key, attempt))
         taken = values.select("kind", F.col("value").alias("surrogate"))
         if settled is not None:
@@ -118,7 +137,6 @@ def draw_surrogates(values: DataFrame, key: str, max_attempts: int = 50) -> Data
         waiting = values.join(settled, ["kind", "value"], "left_anti")
         if waiting.isEmpty():
             return settled
-    raise ValueError(f"no distinct surrogates after {max_attempts} draws")
 
 
 def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text") -> DataFrame:
