@@ -140,3 +140,11 @@ def test_benchmark_matches_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {doc for doc, _ in expected}
     assert kept.columns == docs.columns
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_longer_than_the_document_are_found(spark):
+    words = [f"{WORDS[i % len(WORDS)]}{i}" for i in range(50)]
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:6]))], "item_id long, text string")
+    docs = table(spark, [" ".join(words[:-1]), " ".join(words[10:]), " ".join(words[:38])])
+    got = {(r.doc_id, r.item_id): (r.similarity, r.first_word, r.n_words) for r in benchmark_matches(docs, benchmark).collect()}
+    assert got == {(0, 1): (45 / 46, 0, 49), (0, 2): (1.0, 0, 6), (2, 2): (1.0, 0, 6)}  # 36 of 46 shingles are too few

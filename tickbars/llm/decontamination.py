@@ -7,7 +7,8 @@ least one of r + 1 blocks.  Each candidate is then confirmed by the exact simila
 two shingle multisets (sum of minima over sum of maxima of the counts).
 
 Windows are only hashed where the document shares a shingle with the item: a window without
-one has similarity 0, so nothing is lost.
+one has similarity 0, so nothing is lost.  A document with fewer words than the item is one
+window, which is compared exactly, without fingerprints.
 """
 
 from __future__ import annotations
@@ -95,10 +96,22 @@ class Benchmark:
         those that some item has too.
         """
         places: dict[int, list[int]] = defaultdict(list)
+        longer: Counter = Counter()
         for at in shared.tolist():
             for item in self.owners[width][int(hashes[at])]:
-                places[int(self.lengths[item])].append(at)
+                length = int(self.lengths[item])
+                if length - width + 1 > len(hashes):
+                    longer[item] += 1
+                else:
+                    places[length].append(at)
         best: dict[int, tuple[float, int]] = {}
+        whole = Counter(hashes.tolist()) if longer else Counter()
+        for item, most in longer.items():
+            both = len(hashes) + int(self.lengths[item]) - width + 1
+            if most / (both - most) >= min_similarity:  # the shared places are at least the common shingles
+                common = (whole & self.shingles[item]).total()
+                if common / (both - common) >= min_similarity:
+                    best[item] = common / (both - common), 0
         for length, hits in places.items():
             count = length - width + 1
             starts = np.unique((np.unique(hits)[:, None] - np.arange(count)).ravel())
@@ -138,7 +151,7 @@ def _match(batches: Iterator[pa.RecordBatch], benchmark: Benchmark, item_ids: li
                     first, last = int(words.first[doc]), int(words.first[doc + 1])
                     own = shingles[first:last - width + 1]
                     for item, similarity, start in benchmark.matches(own, width, shared[text == doc] - first, min_similarity):
-                        found.append((row + doc, item_ids[item], similarity, start, int(benchmark.lengths[item])))
+                        found.append((row + doc, item_ids[item], similarity, start, min(int(benchmark.lengths[item]), last - first)))
             if found:
                 rows, items, similarities, starts, lengths = zip(*found)
                 yield pa.RecordBatch.from_arrays(
@@ -153,7 +166,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "d
     """(id, item id, similarity, first_word, n_words): each benchmark item found in a document, at its best place.
 
     Texts compare by lower-cased words in shingles of five; an item of fewer words is one
-    shingle.  NULL and empty texts match nothing, on either side; an empty benchmark gives an
+    shingle.  ``n_words`` is the length of the place: the item's, or the document's if that is
+    shorter.  NULL and empty texts match nothing, on either side; an empty benchmark gives an
     empty result.  Rows with the same id each give their own matches.
     """
     spark = docs.sparkSession
