@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -179,3 +180,12 @@ def test_url_trees_learn_from_host_words(spark):
     assert sorted((r.verdict, r["count"]) for r in labels.groupBy("verdict").count().collect()) == [("allow", 60), ("block", 60)]
     verdicts = {r.page_id: r.verdict for r in judge_urls(urls, (), labelled=labels).collect()}
     assert len(verdicts) == 122 and all(verdicts[i] == ("allow" if i < 60 else "block") for i in range(120))
+
+
+def test_url_verdicts_do_not_depend_on_the_sample_size(spark):
+    # Paths of the same letters look alike to the trees; one in six of the https URLs is labelled block.
+    paths = ["".join(p) for p in permutations("abcdef")][:480]
+    rows = [(f"{'https' if i % 2 else 'http'}://site.example.com/{p}", "block" if i % 12 == 1 else "allow") for i, p in enumerate(paths)]
+    labels = spark.createDataFrame(rows, "url string, verdict string")
+    for urls_per_class in (20, 1000):
+        assert {r.verdict for r in judge_urls(labels.select("url"), (), labelled=labels, urls_per_class=urls_per_class).collect()} == {"allow"}

@@ -85,7 +85,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], *, url_col: str = "url",
 
     ``labelled`` has url and verdict; without it the URLs that a rule decides are used.  Of
     each class at most ``urls_per_class`` distinct URLs, chosen by their hash, train the
-    trees.  If a class is missing, no trees can be trained and the rest is allowed.  NULL and
+    trees, weighted so that each class counts by its share of all labelled URLs.  If a class is missing, no trees can be trained and the rest is allowed.  NULL and
     texts without ``://`` have an empty host and path.  Columns named like the new ones are
     replaced.
     """
@@ -124,11 +124,13 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], *, url_col: str = "url",
 
 
 def _train(known: DataFrame, featured, urls_per_class: int) -> GBTClassificationModel | None:
-    chosen = [known.where(F.col("verdict") == v).orderBy(F.xxhash64("url"), "url").limit(urls_per_class) for v in ("allow", "block")]
-    sample = featured(chosen[0].union(chosen[1])).select("features", (F.col("verdict") == "block").cast("double").alias("label")).cache()
+    sizes = {r["verdict"]: r["count"] for r in known.where(F.col("verdict").isin("allow", "block")).groupBy("verdict").count().collect()}
+    if len(sizes) < 2:
+        return None
+    chosen = [known.where(F.col("verdict") == v).orderBy(F.xxhash64("url"), "url").limit(urls_per_class)
+              .withColumn("weight", F.lit(max(1.0, n / urls_per_class))) for v, n in sorted(sizes.items())]
+    sample = featured(chosen[0].union(chosen[1])).select("features", "weight", (F.col("verdict") == "block").cast("double").alias("label")).cache()
     try:
-        if sample.select("label").distinct().count() < 2:
-            return None
-        return GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(sample)
+        return GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="weight").fit(sample)
     finally:
         sample.unpersist()
