@@ -3,7 +3,8 @@
 For every DOM node the density is its characters per tag, adjusted for links: text inside
 links lowers it.  The subtree whose children's densities have the greatest sum holds the
 article; the least density on the path from there to the body is the threshold that other
-parts of the page must reach to belong to it.  Elements that never hold article text (menus,
+parts of the page must reach to belong to it.  Where the page marks articles, the one found
+stays whole, and others beside it belong to the text unless they are mostly links.  Elements that never hold article text (menus,
 forms, adverts, notices, reader comments and so on) are cut before densities are computed.
 """
 
@@ -176,13 +177,13 @@ def main_text(html: str | None) -> str:
     path = [target]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    article = next((n for n in reversed(path) if n.tag == "article"), None) or next((n for n in reversed(path) if n.tag == "main"), None)
-    if article is not None:
-        return _text([article])
     threshold, on_path = min(n.density for n in path), {id(n) for n in path}
-    for node in path[1:]:
+    # An article stays whole: one long paragraph may outweigh the rest of it.
+    tags = [n.tag for n in path]
+    whole = max((i for i, tag in enumerate(tags) if tag == "article"), default=max((i for i, tag in enumerate(tags) if tag == "main"), default=0))
+    for node in path[whole + 1:]:
         node.children = [c for c in node.children if isinstance(c, str) or id(c) in on_path
-                         or c.density >= threshold and 2 * c.link_chars <= c.chars]
+                         or (c.density >= threshold or c.tag == "article") and 2 * c.link_chars <= c.chars]
     return _text([root])
 
 
