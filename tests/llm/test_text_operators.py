@@ -66,6 +66,19 @@ def test_surrogates_keep_type_and_coreference(spark):
     assert replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_names_agree_in_all_forms(spark):
+    texts = ["Smith came. Mr John Smith met Mrs Anna Stone-Hill. Mr Smith left; Smith's friend John and Hill stayed, Mr John too.",
+             "Mr Jack Smith wrote. Stone and Smithers read."]
+    got = [r for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    words = re.findall(r"\w+", got[0].text)
+    smith, john = words[0], words[3]
+    assert words[4] == smith and got[0].text.startswith(f"{smith} came. Mr {john} {smith} met Mrs ")
+    assert re.search(rf"Mr {smith} left; {smith}'s friend {john} and \w+ stayed, Mr {john} too\.$", got[0].text)
+    assert not re.search("Smith|John|Anna|Stone|Hill", got[0].text)
+    assert re.fullmatch(rf"Mr (?!{john}|Jack)\w+ {smith} wrote\. Stone and Smithers read\.", got[1].text)
+    assert [r.n_replaced for r in got] == [8, 1]
+
+
 def test_surrogates_stay_distinct_when_draws_collide(spark):
     # 60 one-letter local parts leave few free surrogates for each draw.
     values = [("email", f"{a}@{b}.org") for a in "abcdefghijklmnopqrst" for b in "xyz"]

@@ -6,6 +6,9 @@ one value gets the same surrogate everywhere, and it keeps the value's type and
 digits stay digits, letters stay letters of the same case, punctuation, country codes, top
 level domains and labels such as ``password=`` stay; names keep gender and script.
 
+Given names and surnames have surrogates of their own, so that the full and the short form of a
+name agree, and the words of a name that stand alone elsewhere in the same text are replaced too.
+
 Values with different content never share a surrogate, and no surrogate equals a value that
 occurs in the corpus: where a draw collides, it is repeated with the next number.  A format
 that leaves too few free surrogates is given up after ``FORMAT_DRAWS`` draws: from then on
@@ -21,14 +24,14 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.session import checkpoint_root
 
 _FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|госпожа|Госпожа"
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|господин|Господин"
-_NAME = r"\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?(?![\p{L}\p{N}])"
+_NAME = r"\.? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?: \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?)?(?![\p{L}\p{N}])"
 _SECRET = r"""(?i:password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 #: (kind, pattern of the whole match, pattern of its leading part that stays)
 KINDS: tuple[tuple[str, str, str], ...] = (
@@ -44,6 +47,7 @@ KINDS: tuple[tuple[str, str, str], ...] = (
 )
 _ANY = "|".join(f"(?:{pattern})" for _, pattern, _ in KINDS)
 _NAMES = "|".join(pattern for kind, pattern, _ in KINDS if kind in ("woman", "man"))
+_NAME_WORD = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+(?![\p{L}\p{N}])"
 #: Given names for surrogates, and syllables that surnames are made of.
 GIVEN = {
     ("woman", False): "Anna Clara Diana Elena Emma Greta Helen Irene Julia Laura Maria Nina Olga Paula Rosa Vera".split(),
@@ -106,15 +110,16 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
             return F.concat_ws(":", *[F.lower(F.substring(source, i, 4)) for i in range(1, 33, 4)])
         return F.concat_ws(".", byte(source, F.lit(0)) % 223 + 1, *[byte(source, F.lit(i)) for i in (1, 2, 3)])
 
-    def name(source: Column, gender: str, cyrillic: bool) -> Column:
-        surname = F.initcap(F.concat(*[pick(source, SYLLABLES[cyrillic], i) for i in range(1, 5 + attempt)]))
-        given = F.when(value.rlike("[ -]"), F.concat(pick(source, GIVEN[gender, cyrillic], 0), F.lit(" "))).otherwise("")
-        return F.concat(given, surname)
+    def syllables(source: Column, cyrillic: bool, number: int) -> list[Column]:
+        return [pick(source, SYLLABLES[cyrillic], i) for i in range(1, 1 + number)]
 
     def surrogate(source: Column) -> Column:
         other = value.rlike(r"\p{IsCyrillic}")
-        named = reduce(lambda rest, case: rest.when((kind == case[0]) & (other == F.lit(case[1])), name(source, *case)),
-                       GIVEN, F.when(kind == "ip", address(source)))
+        # Given names are few: those drawn again get an ending.
+        named = reduce(lambda rest, case: rest.when((kind == case[0]) & (other == F.lit(case[1])), F.concat(
+            pick(source, GIVEN[case], 0), *syllables(source, case[1], 2 * attempt))), GIVEN, F.when(kind == "ip", address(source)))
+        for cyrillic in SYLLABLES:
+            named = named.when((kind == "surname") & (other == F.lit(cyrillic)), F.initcap(F.concat(*syllables(source, cyrillic, 4 + attempt))))
         return named.otherwise(longer(source) if extra else shaped(source))
 
     return F.get(F.transform(F.array(stream), surrogate), F.lit(0))
@@ -139,6 +144,27 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
             return settled
 
 
+def _name_parts(entities: DataFrame) -> DataFrame:
+    """One row for each word of a name, of kind ``surname``, ``woman`` or ``man``, and one for any other value.
+
+    ``head`` is what stands before the part; ``first`` marks the first mention of a name's word in a text.
+    """
+    named, value = F.col("kind").isin("woman", "man"), F.col("value")
+    given_words = F.when(value.contains(" "), F.size(F.split(F.substring_index(value, " ", 1), "-"))).otherwise(0)
+    split = entities.select("_hash", "_length", "place", "kind", "head", named.alias("named"), given_words.alias("given_words"),
+                            F.posexplode(F.when(named, F.split(value, "(?=[ -])")).otherwise(F.array(value))).alias("part", "piece")) \
+        .withColumn("glue", F.when(F.col("part") > 0, F.substring("piece", 1, 1)).otherwise("")) \
+        .withColumn("value", F.expr("substring(piece, length(glue) + 1)"))
+    given = F.when(F.col("named") & (F.col("part") < F.col("given_words")), F.col("kind"))
+    same = Window.partitionBy("_hash", "_length", "named", "value")
+    # A word that is a given name once in a text is one everywhere in it.
+    return split.withColumns({"given": F.max(given).over(same), "at": F.min(F.struct("place", "part")).over(same)}) \
+        .select("_hash", "_length", "place", "part", "value",
+                F.when(F.col("named"), F.coalesce("given", F.lit("surname"))).otherwise(F.col("kind")).alias("kind"),
+                F.when(F.col("part") == 0, F.col("head")).otherwise(F.col("glue")).alias("head"),
+                (F.col("named") & (F.col("at") == F.struct("place", "part"))).alias("first"))
+
+
 def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in the texts replaced, and ``n_replaced``, the number of places.
 
@@ -158,12 +184,27 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     kept = reduce(lambda rest, k: rest.when(F.col("match").rlike(f"^(?:{k[1]})$"), F.regexp_extract("match", k[2], 0)), KINDS, F.when(F.lit(False), ""))
     entities = found.withColumn("kind", kind).withColumn("head", kept) \
         .withColumn("value", F.expr("substring(match, length(head) + 1)")).drop("match").checkpoint()
-    drawn = entities.join(draw_surrogates(entities, key), ["kind", "value"])
-    lists = drawn.groupBy("_hash", "_length").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", F.concat("head", "surrogate").alias("new")))), lambda m: m["new"]).alias("_new"))
-    gaps = F.split(text, _ANY, -1)
-    filled = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get("_new", i), F.lit("")))), "")
+    parts = _name_parts(entities).checkpoint()
+    drawn = parts.join(draw_surrogates(parts, key), ["kind", "value"])
+    places = drawn.groupBy("_hash", "_length", "place").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", F.concat("head", "surrogate").alias("new")))), lambda p: p["new"]), "").alias("new"),
+        F.collect_list(F.when(F.col("first"), F.struct("value", "surrogate"))).alias("names"))
+    lists = places.groupBy("_hash", "_length").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "new"))), lambda m: m["new"]).alias("_new"),
+        F.map_from_entries(F.flatten(F.collect_list("names"))).alias("_names"))
+    named = F.size("_names") > 0
+
+    def words(gap: Column) -> Column:
+        return F.regexp_extract_all(gap, F.lit(_NAME_WORD), F.lit(0))
+
+    def without_names(gap: Column) -> Column:
+        return F.array_join(F.zip_with(F.split(gap, _NAME_WORD, -1), words(gap), lambda between, word: F.concat(
+            between, F.coalesce(F.try_element_at("_names", word), word, F.lit("")))), "")
+
+    gaps = F.when(named, F.transform("_gaps", without_names)).otherwise(F.col("_gaps"))
+    alone = F.when(named, F.size(F.filter(F.flatten(F.transform("_gaps", words)), lambda word: F.map_contains_key("_names", word)))).otherwise(0)
+    filled = F.array_join(F.zip_with(gaps, "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     changed = docs.where(_has_personal_data(text)).withColumns({"_hash": F.xxhash64(text), "_length": F.octet_length(text)}) \
-        .join(lists, ["_hash", "_length"]) \
-        .select(*[filled.alias(c) if c == text_col else F.col(c) for c in columns], F.size("_new").alias("n_replaced"))
+        .join(lists, ["_hash", "_length"]).withColumn("_gaps", F.split(text, _ANY, -1)) \
+        .select(*[filled.alias(c) if c == text_col else F.col(c) for c in columns], (F.size("_new") + alone).alias("n_replaced"))
     return changed.union(docs.where(~_has_personal_data(text)).withColumn("n_replaced", F.lit(0)))
