@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickbars.llm.decontamination import remove_contaminated
 from tickbars.llm.near_dedup import keep_one_of_each
 from tickbars.llm.quality import quality_score, train_quality
-from tickbars.llm.queries import MIN_QUALITY, surrogate_key, token_digests, training_labels
+from tickbars.llm.queries import MIN_QUALITY, surrogate_key, coded_documents, training_labels
 from tickbars.llm.surrogates import replace_personal_data
 from tickbars.session import scratch_dir
 
@@ -40,8 +40,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the documents' token ids and decoded bytes."""
-    return token_digests(docs)
+    """The documents' token ids to train on and the bytes decoded from them, with counts and digests."""
+    return coded_documents(docs)
 
 
 STAGES = [

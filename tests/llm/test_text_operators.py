@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import encode_tokens
 from tickbars.llm import fingerprints, tokens
 from tickbars.llm.html_text import main_text
 from tickbars.llm.neighbours import with_next
@@ -139,6 +140,13 @@ def test_tokens_round_trip(spark, ranks):
     assert len(list(tokens.parts(texts[4]))) > 1
 
 
+def test_prepared_corpus_holds_the_token_ids(spark, ranks):
+    docs = spark.createDataFrame([(1, "it's a test"), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in encode_tokens(spark, docs, "").collect()}
+    assert tokens.decode(got[1].ids, ranks) == bytes(got[1].decoded) == b"it's a test"
+    assert got[1].n_tokens == len(got[1].ids) and got[2].ids == []
+
+
 @pytest.mark.parametrize("html, expected", [
     (None, ""), ("", ""), ("<p>hi", "hi"), ("plain &amp; simple", "plain & simple"),
     ("<article><h1>T</h1><p>a<br>b <b>c</b>d<script>var t='</p>'</script><p>e &eacute;</article><footer>no</footer>", "T a b cd e é"),

@@ -113,12 +113,13 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the bytes decoded from them."""
-    return token_digests(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return coded_documents(_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("ids", "decoded")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def coded_documents(docs: DataFrame) -> DataFrame:
+    """Token ids of every document and the bytes decoded from them, with the count and digests of both."""
     coded = tokens.encode_and_decode(docs, ranks_file())
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return coded.select("doc_id", "ids", "decoded", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
