@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickbars import schemas
 from tickbars.functions import ticks as T
 from tickbars.session import scratch_dir
 from tickbars.sources.tick_log import read_tick_log
+from tickbars.streaming.late_ticks import batch_processor
 from tickbars.streaming.ticks import read_moving_average_csv, run_moving_average_stream
 
 EPOCH = 1704067200  # 2024-01-01 00:00:00 UTC
@@ -83,3 +85,10 @@ def test_changelog_compaction_keeps_the_current_table(spark):
     spark.createDataFrame(batches[3], "symbol string, price double").write.parquet(f"{changes}/batch_id=3")
     got = {r[0]: r[1] for r in current_table(spark, changes, ["symbol"], ["price"]).collect()}
     assert got == {"A": 3.0, "B": 4.0, None: 9.0}
+
+
+def test_unreadable_state_ends_the_batch_before_any_output(spark, tmp_path):
+    ticks = spark.sql("SELECT 'A' AS symbol, 1.0D AS price, TIMESTAMP'2024-01-02 10:00:00' AS event_time")
+    with pytest.raises(Exception):
+        batch_processor("nostore://state", str(tmp_path / "windows"))(ticks, 1)
+    assert not (tmp_path / "windows").exists()

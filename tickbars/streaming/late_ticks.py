@@ -23,20 +23,13 @@ from pyspark.sql import functions as F
 
 from tickbars import schemas
 from tickbars.operators.windows import LENGTH, SLIDE
-from tickbars.sources.tables import CSV_RESULT_OPTIONS
+from tickbars.sources.tables import CSV_RESULT_OPTIONS, read_if_present
 from tickbars.streaming.runner import drain
 
 PARTIAL_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
                   "sum_price DOUBLE, n_ticks BIGINT")
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # the first batch has no earlier state
-        return None
-
-
 def _window_partials(ticks: DataFrame, length: str, slide: str) -> DataFrame:
     grouped = ticks.groupBy("symbol", F.window("event_time", length, slide).alias("w"))
     out = grouped.agg(F.sum("price").alias("sum_price"), F.count(F.lit(1)).alias("n_ticks"))
@@ -58,13 +51,13 @@ def batch_processor(work: str, out: str, lateness_seconds: int = 120, length: st
         if batch_id - 1 in newest_after:
             newest_before = newest_after[batch_id - 1]
         else:
-            clock = _read_or_none(spark, f"{work}/clock/batch_id={batch_id - 1}", "newest TIMESTAMP")
+            clock = read_if_present(spark, f"{work}/clock/batch_id={batch_id - 1}", "newest TIMESTAMP")
             newest_before = clock.first()["newest"] if clock is not None else None
         kept = ticks
         if newest_before is not None:
             kept = ticks.where(F.col("event_time") > F.lit(newest_before) - lateness)
         partials = _window_partials(kept, length, slide)
-        open_before = _read_or_none(spark, f"{work}/open/batch_id={batch_id - 1}", PARTIAL_SCHEMA)
+        open_before = read_if_present(spark, f"{work}/open/batch_id={batch_id - 1}", PARTIAL_SCHEMA)
         if open_before is not None:
             partials = partials.unionByName(open_before)
         combined = partials.groupBy("symbol", "window_start", "window_end").agg(
