@@ -7,12 +7,16 @@ with digests in place of long texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm import fingerprints, tokens
+from tickbars.llm.alignment import with_link_support
+from tickbars.llm.chat import format_reply_trees, masked_texts, read_turns
 from tickbars.llm.decontamination import benchmark_matches
 from tickbars.llm.html_text import extract_main_text
 from tickbars.llm.near_dedup import near_duplicates
@@ -20,6 +24,7 @@ from tickbars.llm.neighbours import with_next
 from tickbars.llm.passages import remove_repeated_passages
 from tickbars.llm.quality import quality_score, train_quality
 from tickbars.llm.sharding import hilbert_shards
+from tickbars.llm.spelling import spelling_variants, word_counts
 from tickbars.llm.surrogates import replace_personal_data
 from tickbars.llm.url_filter import Rule, judge_urls, labels_by_host_words
 
@@ -28,6 +33,7 @@ MIN_QUALITY = 0.3
 SHARDS = 24
 #: Surrogates depend on this key; set the variable to a secret of your own in production.
 SURROGATE_KEY_VARIABLE = "SURROGATE_KEY"
+VARIANT_MIN_LENGTH, VARIANT_MIN_COUNT = 5, 3
 URL_RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
 
 
@@ -43,6 +49,10 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def training_labels(labels: DataFrame) -> DataFrame:
     """Four fifths of the labels, by the checksum of the document id; the rest is held out for evaluation."""
     return labels.where(~held_out(F.col("doc_id")))
@@ -138,3 +148,39 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = _table(spark, sf_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES, labelled=labels_by_host_words(pages)) \
         .select("page_id", "host", "path", "rule", "verdict")
+
+
+def _read_back(conversations: pa.Array) -> pa.Array:
+    rows = []
+    for conversation in conversations:
+        own = conversation.as_py()
+        turns, learnt = read_turns(own["text"]), "".join(masked_texts(own["text"], own["loss"]))
+        rows.append({"n_turns": len(turns), "turns_sha256": hashlib.sha256("".join([f"{r}\n{t}\n" for r, t in turns]).encode()).hexdigest(),
+                     "loss_chars": len(learnt), "loss_sha256": hashlib.sha256(learnt.encode()).hexdigest(), "formatted_chars": len(own["text"])})
+    return pa.array(rows, pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                                     ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Chats (conv_id, turn, role, text) formatted for training, and digests of what is read back from the result.
+
+    In a chat each turn answers the turn before, so it is a reply tree with one branch.
+    """
+    turn = F.coalesce("turn", F.lit(-(1 << 63)))
+    messages = conversations.select(F.col("conv_id").alias("tree"), turn.alias("id"), "role", "text")
+    before = F.lag("id").over(Window.partitionBy("tree").orderBy("id"))
+    replies = messages.select("tree", "id").distinct().select("tree", "id", before.alias("parent"))
+    read_back = F.arrow_udf(_read_back, "struct<n_turns:long,turns_sha256:string,loss_chars:long,loss_sha256:string,formatted_chars:long>")
+    return format_reply_trees(messages, replies).select(F.col("tree").alias("conv_id"), read_back("conversation").alias("back")) \
+        .select("conv_id", "back.*")
+
+
+def grouped_spellings(documents: DataFrame) -> DataFrame:
+    """Every frequent word of the documents with the much more frequent spelling that it is one edit away from."""
+    counts = word_counts(documents, min_length=VARIANT_MIN_LENGTH).where(F.col("n") >= VARIANT_MIN_COUNT)
+    return spelling_variants(counts).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how well the corpus supports it."""
+    return with_link_support(_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks_file(), piece_model())

@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 50_000
+#: What the pattern counts as white space; Python's own class also holds U+001C to U+001F.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No piece spans a place between other text and the white space after it.
-_SAFE_CUT = re.compile(r"(?<=\S)(?=\s)")
+_SAFE_CUT = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
+#: The pattern engine runs out of memory on very long white space, which is one piece anyway.
+_LONG_WHITE = re.compile(f"[{WHITE}]{{10000,}}")
 
 
 @lru_cache(maxsize=4)
@@ -40,8 +44,17 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 def encode(text: str, ranks_file: str) -> list[int]:
     """The token ids of one text, without special tokens."""
-    encoding = _encoding(ranks_file)
-    return [i for part in parts(text) for i in encoding.encode_ordinary(part)]
+    encoding, ids, start = _encoding(ranks_file), [], 0
+    for run in _LONG_WHITE.finditer(text):
+        # The last white character before other text belongs to the next piece.
+        end = run.end() - (run.end() < len(text))
+        for part in parts(text[start:run.start()]):
+            ids += encoding.encode_ordinary(part)
+        ids += encoding._encode_single_piece(text[run.start():end])
+        start = end
+    for part in parts(text[start:]):
+        ids += encoding.encode_ordinary(part)
+    return ids
 
 
 def decode(ids: list[int], ranks_file: str) -> bytes:
@@ -49,6 +62,15 @@ def decode(ids: list[int], ranks_file: str) -> bytes:
     return _encoding(ranks_file).decode_bytes(ids)
 
 
+def token_bytes(ranks_file: str) -> list[bytes]:
+    """What each token id spells, by id; ids without a token spell nothing."""
+    encoding = _encoding(ranks_file)
+    table = [b""] * (encoding.max_token_value + 1)
+    for token, rank in encoding._mergeable_ranks.items():
+        table[rank] = token
+    return table
+
+
 def encode_and_decode(docs: DataFrame, ranks_file: str, *, text_col: str = "text",
                       ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
     """``docs`` with the token ids of each text (INT array) and the bytes decoded from them.
