@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-_END = "~end~"
-
-
 def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add ``expr`` as column ``name``, computed exactly once per row.
 
@@ -32,12 +29,13 @@ def parse(text: Column) -> Column:
 
     Spark's parser stops after the first document and ignores what follows.  So the
     text is parsed as the first element of an array with an end mark behind it: other
-    text after the document breaks the array or moves the mark.
+    text after the document breaks the array or moves the mark.  The mark is the digest of
+    the text, which no text can hold.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.get(F.transform(F.array(whole), lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull(),
-        F.try_variant_get(v, "$[0]", "variant"))), 0)
+    marked = F.struct(F.md5(text.cast("binary")).alias("mark"), text.alias("text"))
+    return F.get(F.transform(F.transform(F.array(marked), lambda t: F.struct(
+        t["mark"].alias("mark"), F.try_parse_json(F.concat(F.lit("["), t["text"], F.lit(',"'), t["mark"], F.lit('"]'))).alias("whole"))),
+        lambda t: F.when(F.try_variant_get(t["whole"], "$[1]", "string") == t["mark"], F.try_variant_get(t["whole"], "$[0]", "variant"))), 0)
 
 
 def is_object(v: Column) -> Column:
@@ -85,6 +83,12 @@ def as_string(member: Column) -> Column:
 
 def number_text(member: Column) -> Column:
     """A JSON number as plain decimal text without trailing fractional zeros or a bare point."""
-    text = F.try_variant_get(member, "$", "decimal(38,12)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    text = F.try_variant_get(member, "$", "string")
+    # Numbers with an exponent are doubles; their digits are moved to where the exponent puts them.
+    digits, power = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.", ""), F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    padded = F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)) \
+        .otherwise(F.concat(F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0").substr(F.lit(1), power + 1), F.lit("."),
+                            digits.substr(power + 2, F.length(digits))))
+    plain = F.when(text.contains("E"), F.concat(F.when(text.startswith("-"), "-").otherwise(""), padded)).otherwise(text)
+    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     return F.when(is_number(member), trimmed)

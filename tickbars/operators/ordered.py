@@ -31,6 +31,30 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
+def _dealt(df: DataFrame, group: list[str], bucket: Column) -> DataFrame:
+    """The rows shuffled once by group and bucket, whole rows in ``_row``.
+
+    The scan within buckets and the bucket summaries both use whole rows, so Spark plans
+    one shuffle for the two of them.
+    """
+    return df.select(*group, bucket.alias("_bucket"), F.struct("*").alias("_row")).repartition(*group, "_bucket")
+
+
+def _rows(scanned: DataFrame, *added: Column) -> DataFrame:
+    """The original rows with new columns behind them.
+
+    ``inline`` takes whole rows; picking single fields would let Spark cut the rows of the scan
+    before the shuffle, which would then no longer be the one of the summaries.
+    """
+    own = scanned.schema["_row"].dataType.names
+    inlined = scanned.select(F.inline(F.array("_row")), *added)
+    return inlined.select(*own, *[c for c in inlined.columns if c not in own])
+
+
+def _place(order: Sequence[str]) -> Column:
+    return F.struct(*[F.col(f"_row.{c}") for c in order])
+
+
 def prefix_max_before(df: DataFrame, *, group: Sequence[str], order: Sequence[str], bucket: Column,
                       value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest non-NULL ``value`` among rows strictly before each row.
@@ -39,16 +63,13 @@ def prefix_max_before(df: DataFrame, *, group: Sequence[str], order: Sequence[st
     whole table); ``bucket`` is a coarse, order-preserving prefix of the order.
     """
     group = list(group)
-    staged = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(*_cols(order)) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    local = staged.withColumn("_local_before", F.max(value).over(in_bucket))
-    summary = staged.groupBy(*group, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    dealt, seen = _dealt(df, group, bucket), F.col(f"_row.{value}")
+    before = Window.partitionBy(*group, "_bucket").orderBy(_place(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = dealt.select("*", F.max(seen).over(before).alias("_local"))
+    summary = dealt.groupBy(*group, "_bucket").agg(F.max_by("_row", seen).alias("_row"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*group, "_bucket", F.max("_bucket_max").over(earlier).alias("_carried"))
-    joined = _join_null_safe(local, carried, [*group, "_bucket"])
-    return joined.withColumn(out, F.greatest("_local_before", "_carried")) \
-        .drop("_bucket", "_local_before", "_carried")
+    carried = summary.select(*group, "_bucket", F.max(seen).over(earlier).alias("_carried"))
+    return _rows(_join_null_safe(local, carried, [*group, "_bucket"]), F.greatest("_local", "_carried").alias(out))
 
 
 def with_previous(df: DataFrame, *, group: Sequence[str], order: Sequence[str], bucket: Column,
@@ -58,21 +79,26 @@ def with_previous(df: DataFrame, *, group: Sequence[str], order: Sequence[str],
     The first row of a group gets NULLs.  ``has_previous`` tells a missing
     predecessor from one whose values are NULL.
     """
-    group, values = list(group), list(values)
-    staged = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(*_cols(order))
-    local = staged.select("*", F.row_number().over(in_bucket).alias("_rn"),
-                          *[F.lag(v).over(in_bucket).alias(f"_lag_{v}") for v in values])
-    last = staged.groupBy(*group, "_bucket").agg(
-        F.max_by(F.struct(*values), F.struct(*_cols(order))).alias("_last"))
-    by_bucket = Window.partitionBy(*group).orderBy("_bucket")
-    carried = last.select(*group, "_bucket", F.lag("_last").over(by_bucket).alias("_carried"))
-    joined = _join_null_safe(local, carried, [*group, "_bucket"])
-    first = F.col("_rn") == 1
-    out = joined.withColumn("has_previous", ~first | F.col("_carried").isNotNull())
-    for v in values:
-        out = out.withColumn(prefix + v, F.when(first, F.col(f"_carried.{v}")).otherwise(F.col(f"_lag_{v}")))
-    return out.drop("_bucket", "_rn", "_carried", *[f"_lag_{v}" for v in values])
+    group = list(group)
+    dealt = _dealt(df, group, bucket)
+    local = dealt.select("*", F.lag("_row").over(Window.partitionBy(*group, "_bucket").orderBy(_place(order))).alias("_local"))
+    last = dealt.groupBy(*group, "_bucket").agg(F.max_by("_row", _place(order)).alias("_last"))
+    carried = last.select(*group, "_bucket", F.lag("_last").over(Window.partitionBy(*group).orderBy("_bucket")).alias("_carried"))
+    joined = _join_null_safe(local, carried, [*group, "_bucket"]).select("_row", F.coalesce("_local", "_carried").alias("_before"))
+    return _rows(joined, F.col("_before").isNotNull().alias("has_previous"), *[F.col(f"_before.{v}").alias(prefix + v) for v in values])
+
+
+def with_last_known(df: DataFrame, *, group: Sequence[str], order: Sequence[str], bucket: Column,
+                    value: str, out: str) -> DataFrame:
+    """Add ``out``: the latest non-NULL ``value`` among the rows up to and including each row."""
+    group = list(group)
+    dealt, known = _dealt(df, group, bucket), F.col(f"_row.{value}")
+    so_far = Window.partitionBy(*group, "_bucket").orderBy(_place(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = dealt.select("*", F.last(known, ignorenulls=True).over(so_far).alias("_local"))
+    summary = dealt.groupBy(*group, "_bucket").agg(F.max_by("_row", F.when(known.isNotNull(), _place(order))).alias("_row"))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*group, "_bucket", F.last(known, ignorenulls=True).over(earlier).alias("_carried"))
+    return _rows(_join_null_safe(local, carried, [*group, "_bucket"]), F.coalesce("_local", "_carried").alias(out))
 
 
 def first_n(df: DataFrame, *, group: Sequence[str], order: Sequence[str], n: int | None,

@@ -27,7 +27,7 @@ from tickbars.operators.windows import sliding_mean
 from tickbars.plans import landed
 from tickbars.session import scratch_dir
 from tickbars.sources.bar_files import land_lines, read_bars_csv
-from tickbars.sources.tables import append_by_symbol, compact_by_symbol, overwrite_symbols, read_symbol, read_table
+from tickbars.sources.tables import append_by_symbol, compact_by_symbol, compacted_path, overwrite_symbols, read_symbol, read_table
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +51,12 @@ def run_bronze(spark: SparkSession, src: str, dst: str, at=None) -> None:
     Appends under ``symbol=`` folders (a NULL symbol goes to the default
     partition).  No filtering or de-duplication: a rerun appends the rows again.
     """
-    append_by_symbol(bronze_rows(read_bars_csv(spark, src), at), dst)
+    append_by_symbol(bronze_rows(read_bars_csv(spark, src), at), compacted_path(spark, dst))
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.BRONZE).select(*BRONZE_COLUMNS)
+    """The bronze table, from its newest compacted copy if there is one."""
+    return read_table(spark, compacted_path(spark, path), schemas.BRONZE).select(*BRONZE_COLUMNS)
 
 
 def land_csv_files(spark: SparkSession, data_dir: str) -> str:
@@ -85,7 +86,8 @@ def with_run_number(table: DataFrame) -> DataFrame:
 
 def compact_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite the bronze table at ``path`` as fewer, larger files per symbol and read it back."""
-    return read_bronze(spark, compact_by_symbol(spark, path, schemas.BRONZE))
+    compact_by_symbol(spark, path, schemas.BRONZE)
+    return read_bronze(spark, path)
 
 
 def bronze_rerun(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,7 +185,7 @@ def quote_staleness_report(spark: SparkSession, data_dir: str, accuracy: int = 1
     return out.select("ticker", "date", "n_quotes", F.col("_q")[0].alias("p50_age_seconds"),
                       F.col("_q")[1].alias("p95_age_seconds"), "max_age_seconds")
 
-_QUOTES_SQL = f"""
+QUOTES_SQL = f"""
 SELECT response_id, ticker, requested_at,
        CAST(json_extract(doc, '$.c') AS DOUBLE) AS c,
        CAST(CAST(json_extract(doc, '$.t') AS DECIMAL(38, 6)) AS BIGINT) AS t
@@ -195,7 +195,7 @@ WHERE is_quote
 
 DASHBOARD_QUOTE_TICKS_SQL = f"""
 SELECT response_id, requested_at, ticker AS symbol, c AS price, t AS "timestamp"
-FROM ({_QUOTES_SQL})
+FROM ({QUOTES_SQL})
 WHERE ticker IN ('QZNT', 'BLYX', 'KORV', 'MDRA', 'TESQ', 'ZNTH', 'PLRB', 'OXMI', 'GRDN', 'HAVK')
 """
 
@@ -204,7 +204,7 @@ SELECT ticker, CAST(rank AS INTEGER) AS rank, response_id, price, "timestamp"
 FROM (
     SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY requested_at, response_id) AS rank,
            response_id, c AS price, t AS "timestamp"
-    FROM ({_QUOTES_SQL})
+    FROM ({QUOTES_SQL})
 )
 WHERE rank <= 5
 """
@@ -214,7 +214,7 @@ WITH ordered AS (
     SELECT ticker, t, c,
            lag(t) OVER (PARTITION BY ticker ORDER BY requested_at, response_id) AS prev_t,
            lag(c) OVER (PARTITION BY ticker ORDER BY requested_at, response_id) AS prev_c
-    FROM ({_QUOTES_SQL})
+    FROM ({QUOTES_SQL})
 )
 SELECT ticker, count(*) AS n_quotes,
        count(*) FILTER (WHERE t = prev_t AND c = prev_c) AS n_stale,
@@ -225,14 +225,14 @@ GROUP BY ticker
 
 PUBLISHED_QUOTES_SQL = f"""
 SELECT ticker AS symbol, c AS price, t AS "timestamp"
-FROM ({_QUOTES_SQL})
+FROM ({QUOTES_SQL})
 """
 
 # Quotes as ticks (event time t), 5-minute windows sliding by 1 minute, kept when
 # closed by the greatest t minus 2 minutes.
 QUOTE_WINDOWS_SQL = f"""
 WITH ticks AS (
-    SELECT ticker AS symbol, c AS price, make_timestamp(t * 1000000) AS event_time FROM ({_QUOTES_SQL})
+    SELECT ticker AS symbol, c AS price, make_timestamp(t * 1000000) AS event_time FROM ({QUOTES_SQL})
 ), windows AS (
     SELECT symbol, price,
            time_bucket(INTERVAL 1 MINUTE, event_time) - INTERVAL 1 MINUTE * unnest(range(5)) AS window_start

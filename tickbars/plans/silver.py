@@ -186,7 +186,7 @@ def merge_silver(spark: SparkSession, src: str, work: str) -> DataFrame:
     state_path = f"{work}/state"
     if ledger is not None:
         touched = new_state.select("symbol").distinct()
-        old = spark.read.schema(SILVER_STATE_SCHEMA).parquet(state_path)
+        old = read_table(spark, state_path, SILVER_STATE_SCHEMA)
         old = old.join(touched, old["symbol"].eqNullSafe(touched["symbol"]), "left_semi")
         new_state = new_state.unionByName(old.select(*new_state.columns))
     # Materialise: the rewrite must not read the folders it replaces.

@@ -3,7 +3,8 @@
 Tables are written under ``symbol=<value>`` folders so a read of one symbol
 touches only its folder.  They are always read back with an explicit schema:
 partition values are text (``0417`` stays ``0417``) and a NULL symbol lives in
-the default partition.
+the default partition.  Spark would put an empty symbol there too, so folders name
+it ``~``; symbols that begin with ``~`` get one more in front.
 """
 
 from __future__ import annotations
@@ -11,14 +12,23 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def folder_value(symbol: Column) -> Column:
+    """The folder name of a symbol, different for every symbol and for NULL."""
+    return F.when((symbol == "") | symbol.startswith("~"), F.concat(F.lit("~"), symbol)).otherwise(symbol)
+
+
+def _from_folder(value: Column) -> Column:
+    return F.when(value.startswith("~"), F.substring(value, 2, 1 << 30)).otherwise(value)
+
+
 def _balanced(df: DataFrame, partition_col: str) -> DataFrame:
     # Rebalance by the partition column: few files per symbol, with hot symbols
     # split over several tasks by adaptive execution instead of one huge task.
-    return df.hint("rebalance", partition_col)
+    return df.withColumn(partition_col, folder_value(F.col(partition_col))).hint("rebalance", partition_col)
 
 
 def append_by_symbol(df: DataFrame, path: str, partition_col: str = "symbol") -> None:
@@ -45,15 +55,15 @@ def overwrite_symbols(df: DataFrame, path: str, partition_col: str = "symbol") -
         .partitionBy(partition_col).parquet(path))
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str, partition_col: str = "symbol") -> DataFrame:
     """Read a symbol-partitioned table back with its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).withColumn(partition_col, _from_folder(F.col(partition_col)))
 
 
 def read_symbol(spark: SparkSession, path: str, schema: str, symbol: str,
                 partition_col: str = "symbol") -> DataFrame:
     """One symbol's rows; the filter prunes every other partition folder."""
-    return read_table(spark, path, schema).where(F.col(partition_col) == F.lit(symbol))
+    return read_table(spark, path, schema, partition_col).where(F.col(partition_col) == F.lit(symbol))
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

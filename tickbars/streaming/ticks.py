@@ -19,11 +19,15 @@ from tickbars.operators.windows import LENGTH, SLIDE, sliding_mean
 from tickbars.plans import landed
 from tickbars.plans.ticks import quarantine
 from tickbars.session import scratch_dir
-from tickbars.sources.tables import CSV_RESULT_OPTIONS, read_results_csv
+from tickbars.sources.tables import CSV_RESULT_OPTIONS, folder_value, read_results_csv, read_table
 from tickbars.streaming.runner import changelog_writer, current_table, drain
 
 LATENESS = "2 minutes"
 
+#: A stream's watermark starts at 1970, and all earlier rows would count as late.  Event times
+#: reach back 10^12 seconds; they are moved by this many whole days while windows are open.
+_SHIFT = "INTERVAL 11574075 DAYS"
+
 
 def moving_average_stream(ticks: DataFrame, *, lateness: str = LATENESS, length: str = LENGTH,
                           slide: str = SLIDE) -> DataFrame:
@@ -34,8 +38,9 @@ def moving_average_stream(ticks: DataFrame, *, lateness: str = LATENESS, length:
     stricter rule that drops a late tick from all its windows, see
     :mod:`tickbars.streaming.late_ticks`.
     """
-    return sliding_mean(ticks.withWatermark("event_time", lateness), "event_time", "price",
-                        length=length, slide=slide)
+    later = ticks.withColumn("event_time", F.col("event_time") + F.expr(_SHIFT)).withWatermark("event_time", lateness)
+    windows = sliding_mean(later, "event_time", "price", length=length, slide=slide)
+    return windows.withColumns({c: F.col(c) - F.expr(_SHIFT) for c in ("window_start", "window_end")})
 
 
 def moving_average_csv_writer(windows: DataFrame, out: str, checkpoint: str):
@@ -82,7 +87,7 @@ TICK_TABLE_COLUMNS = ("partition", "offset", "symbol", "price", "event_time", "l
 def tick_table_writers(log: DataFrame, table: str, quarantine_table: str, checkpoints: str):
     """Writers for the typed tick table (by symbol) and the quarantine of raw messages."""
     decoded = T.decode_messages(log)
-    ticks = landed.usable(decoded).select(*TICK_TABLE_COLUMNS)
+    ticks = landed.usable(decoded).select(*TICK_TABLE_COLUMNS).withColumn("symbol", folder_value(F.col("symbol")))
     tick_writer = (ticks.writeStream.format("parquet").outputMode("append").partitionBy("symbol")
                    .option("path", table).option("checkpointLocation", f"{checkpoints}/ticks"))
     flagged = decoded.withColumn("reason", T.quarantine_reason()).where(F.col("reason").isNotNull())
@@ -95,7 +100,7 @@ def tick_table_writers(log: DataFrame, table: str, quarantine_table: str, checkp
 def read_tick_table(spark: SparkSession, table: str) -> DataFrame:
     schema = ("partition INT, offset BIGINT, price DOUBLE, event_time TIMESTAMP, log_time TIMESTAMP, "
               "symbol STRING")
-    return spark.read.schema(schema).parquet(table).select(*TICK_TABLE_COLUMNS)
+    return read_table(spark, table, schema).select(*TICK_TABLE_COLUMNS)
 
 
 def tick_decode_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
