@@ -217,3 +217,19 @@ def test_url_verdicts_do_not_depend_on_the_sample_size(spark):
     labels = spark.createDataFrame(rows, "url string, verdict string")
     for urls_per_class in (20, 1000):
         assert {r.verdict for r in judge_urls(labels.select("url"), (), labelled=labels, urls_per_class=urls_per_class).collect()} == {"allow"}
+
+
+def test_main_text_keeps_the_whole_article_and_nothing_else():
+    names = ("share-price", "notice-period", "related-work")
+    parts = "".join(f'<div class="{name}"><p>A paragraph about {name} in the article.</p></div>' for name in names)
+    page = f"""<body><article><h1>Title</h1>{parts}<div class="share-buttons"><p>Tell your friends about this long article now.</p></div></article>
+        <div class="teaser"><p>{'Dense text of a teaser that stands beside the article. ' * 5}</p></div></body>"""
+    assert main_text(page) == "Title " + " ".join(f"A paragraph about {name} in the article." for name in names)
+
+
+def test_long_white_space_is_encoded_as_the_pattern_splits_it(ranks):
+    whole = tokens._encoding(ranks)
+    for text in ("a" + " " * 20_000 + "b", " " * 30_000, "x" + "\n" * 15_000 + " y\x1cz " * 30_000, "\t" * 12_000 + "\x1f" * 3):
+        assert tokens.encode(text, ranks) == whole.encode_ordinary(text)
+    ids = tokens.encode("a" + " " * 2_000_000 + "b", ranks)
+    assert tokens.decode(ids, ranks) == b"a" + b" " * 2_000_000 + b"b"

@@ -4,8 +4,10 @@ For every DOM node the density is its characters per tag, adjusted for links: te
 links lowers it.  The subtree whose children's densities have the greatest sum holds the
 article; the least density on the path from there to the body is the threshold that other
 parts of the page must reach to belong to it.  Where the page marks articles, the one found
-stays whole, and others beside it belong to the text unless they are mostly links.  Elements that never hold article text (menus,
-forms, adverts, notices, reader comments and so on) are cut before densities are computed.
+stays whole, and only other articles beside it, unless they are mostly links, belong to the
+text too.  Elements that never hold article text (menus, forms, adverts, notices, reader
+comments and so on) are cut before densities are computed.  Within an article an element is
+cut only if its whole name says so: ``share-buttons`` goes, ``share-price`` stays.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ CUT_WORDS = frozenset(
     "breadcrumb breadcrumbs sidebar complementary footer contentinfo header masthead cookie cookies consent gdpr notice "
     "notices notification alert popup modal overlay newsletter subscribe signup login search share sharing social related "
     "recommended comment comments replies disqus respond pagination pager".split())
+#: Words that go with the ones above and say nothing about the content themselves.
+PLAIN_WORDS = frozenset(
+    "area article bar block blocks body box button buttons card cards container content entry footer group icons inner item items "
+    "link links list news page panel post posts row section site slot stories story top unit widget widgets wrap wrapper".split())
 #: An opening tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "tbody": {"thead", "tbody", "tr"}, "tfoot": {"thead", "tbody", "tr"}}
@@ -42,11 +48,15 @@ _ARTICLE = frozenset(("article", "main"))
 
 
 class Node:
-    __slots__ = ("tag", "words", "hidden", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "words", "marked", "hidden", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, attrs: dict, parent: Node | None):
         self.tag, self.parent, self.children = tag, parent, []
-        self.words = set(re.findall("[a-z]+", " ".join((attrs.get(k) or "") for k in ("class", "id", "role")).lower()))
+        names = " ".join((attrs.get(k) or "") for k in ("class", "id", "role")).lower()
+        self.words = set(re.findall("[a-z]+", names))
+        #: Whether one of the names as a whole is about something other than the article.
+        self.marked = any(not words.isdisjoint(CUT_WORDS) and words <= CUT_WORDS | PLAIN_WORDS
+                          for words in (set(re.findall("[a-z]+", name)) for name in names.split()))
         self.hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
 
 
@@ -121,7 +131,7 @@ def _is_cut(node: Node, holds_article: bool, in_article: bool) -> bool:
         return not headline
     if node.tag in _ARTICLE:
         return not node.words.isdisjoint(("comment", "comments"))
-    return not holds_article and not headline and not node.words.isdisjoint(CUT_WORDS)
+    return not holds_article and not headline and (node.marked if in_article else not node.words.isdisjoint(CUT_WORDS))
 
 
 def _measure(root: Node) -> list[Node]:
@@ -181,9 +191,10 @@ def main_text(html: str | None) -> str:
     # An article stays whole: one long paragraph may outweigh the rest of it.
     tags = [n.tag for n in path]
     whole = max((i for i, tag in enumerate(tags) if tag == "article"), default=max((i for i, tag in enumerate(tags) if tag == "main"), default=0))
+    marked = tags[whole] in _ARTICLE
     for node in path[whole + 1:]:
-        node.children = [c for c in node.children if isinstance(c, str) or id(c) in on_path
-                         or (c.density >= threshold or c.tag == "article") and 2 * c.link_chars <= c.chars]
+        node.children = [c for c in node.children if id(c) in on_path or not marked and isinstance(c, str) or isinstance(c, Node)
+                         and (c.tag == "article" or not marked and c.density >= threshold) and 2 * c.link_chars <= c.chars]
     return _text([root])
 
 

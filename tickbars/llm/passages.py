@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.wordhash import Words, spans_hash, text_slices, windows_hash
-from tickbars.session import checkpoint_root
+from tickbars.session import stored
 
 ANCHOR_WORDS = 10
 _KEY = ["text_hash", "text_length"]
@@ -120,24 +120,25 @@ def repeated_windows(texts: DataFrame, size: int) -> DataFrame:
 
     ``texts`` has text_hash, text_length and text, one row for each document.
     """
-    checkpoint_root(texts.sparkSession)
     segments = texts.mapInArrow(partial(_emit_segments, size=size),
                                 "text_hash long, text_length int, start int, windows int, anchor long, whole long")
     shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
     same = ["anchor", "whole", "windows"]
     # Copies of a text fold into one row here, before anything is gathered by text.
-    found = segments.join(shared, "anchor", "left_semi").groupBy(*_KEY, "start", *same).agg(F.count("*").alias("copies")).checkpoint()
+    found = stored(segments.join(shared, "anchor", "left_semi").groupBy(*_KEY, "start", *same).agg(F.count("*").alias("copies")), "segments")
     kinds = found.groupBy(*same).agg(F.sum("copies").alias("copies"), F.min(F.struct(*_KEY, "start")).alias("first"))
     variants = kinds.groupBy("anchor").agg(F.count("*").alias("variants"))
     judged = found.drop("copies").join(kinds, same).join(variants, "anchor") \
         .withColumn("sure", F.col("copies") > 1) \
         .withColumn("unsure", (F.col("variants") > 1) & (~F.col("sure") | (F.struct(*_KEY, "start") == F.col("first"))))
     span = F.struct("start", "windows")
-    lists = judged.where("sure OR unsure").groupBy(*_KEY).agg(
-        F.collect_list(F.when(F.col("sure"), span)).alias("sure"), F.collect_list(F.when(F.col("unsure"), span)).alias("unsure")).checkpoint()
+    lists = stored(judged.where("sure OR unsure").groupBy(*_KEY).agg(
+        F.collect_list(F.when(F.col("sure"), span)).alias("sure"), F.collect_list(F.when(F.col("unsure"), span)).alias("unsure")), "segment_lists")
     # Copies of one text repeat these rows, but all of their windows are repeated anyway.
-    windows = texts.join(lists.where("size(unsure) > 0").drop("sure"), _KEY).select(*_KEY, "text", "unsure") \
-        .mapInArrow(partial(_emit_windows, size=size), "text_hash long, text_length int, start int, window long").checkpoint()
+    # Only this part of the lists is stored again: while it is small, no text needs to move to it.
+    unsure = stored(lists.where("size(unsure) > 0").drop("sure"), "unsure_segments")
+    windows = stored(texts.join(unsure, _KEY).select(*_KEY, "text", "unsure")
+                     .mapInArrow(partial(_emit_windows, size=size), "text_hash long, text_length int, start int, window long"), "windows")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     single = windows.join(again, "window", "left_semi").select(*_KEY, F.struct("start", F.lit(1).alias("windows")).alias("span")) \
         .groupBy(*_KEY).agg(F.collect_set("span").alias("edges"))
