@@ -55,15 +55,18 @@ def overwrite_symbols(df: DataFrame, path: str, partition_col: str = "symbol") -
         .partitionBy(partition_col).parquet(path))
 
 
-def read_table(spark: SparkSession, path: str, schema: str, partition_col: str = "symbol") -> DataFrame:
-    """Read a symbol-partitioned table back with its declared schema."""
-    return spark.read.schema(schema).parquet(path).withColumn(partition_col, _from_folder(F.col(partition_col)))
+def read_table(spark: SparkSession, path: str, schema: str, partition_col: str = "symbol", folder: Column | None = None) -> DataFrame:
+    """Read a symbol-partitioned table back with its declared schema; ``folder`` narrows it to one folder."""
+    stored = spark.read.schema(schema).parquet(path)
+    if folder is not None:
+        stored = stored.where(F.col(partition_col) == folder)
+    return stored.withColumn(partition_col, _from_folder(F.col(partition_col)))
 
 
 def read_symbol(spark: SparkSession, path: str, schema: str, symbol: str,
                 partition_col: str = "symbol") -> DataFrame:
     """One symbol's rows; the filter prunes every other partition folder."""
-    return read_table(spark, path, schema, partition_col).where(F.col(partition_col) == F.lit(symbol))
+    return read_table(spark, path, schema, partition_col, folder_value(F.lit(symbol)))
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
