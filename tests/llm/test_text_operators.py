@@ -161,7 +161,7 @@ def test_main_text_of_several_articles():
     long, short = "The first part goes on for a while. " * 9, "The second is short."
     page = (f"<main><article><h2>One</h2>{f'<p>{long}</p>' * 4}<p>End.</p></article><article><h2>Two</h2><p>{short}</p></article>"
             f"<article><a href=x>Another page</a></article></main><div><p>{long}</p></div>")
-    assert main_text(page) == f"One {long * 4}End. Two {short} {long}".strip()
+    assert main_text(page) == f"One {long * 4}End. Two {short}"
 
 
 def test_hilbert_curve_steps_to_neighbours():
