@@ -80,6 +80,17 @@ def test_names_agree_in_all_forms(spark):
     assert [r.n_replaced for r in got] == [8, 1]
 
 
+def test_names_need_evidence(spark):
+    # People and the number are made up for this test.
+    plain = ["We hire a Sr. Software Engineer. Software and Engineer roles are open.", "Open it in Ms Word or MS Excel.", "On Monday Anna left for New York."]
+    named = ["John Smith wrote to Anna Stone.", "Dr. Paul Weber met Prof. Maria Lopez", "SSN 219-09-9999, call.", "Вчера Иван Петров пришёл"]
+    got = [r.text for r in replace_personal_data(spark.createDataFrame(list(enumerate(plain + named)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert got[:3] == plain
+    assert not any(re.search("John|Smith|Anna|Stone|Paul Weber|Maria|Lopez|219-09-9999|Петров", text) for text in got[3:])
+    assert re.fullmatch(r"\w+ \w+ wrote to \w+ \w+\.", got[3]) and re.fullmatch(r"Dr\. \w+ \w+ met Prof\. \w+ \w+", got[4])
+    assert re.fullmatch(r"SSN \d{3}-\d\d-\d{4}, call\.", got[5])
+
+
 def test_surrogates_stay_distinct_when_draws_collide(spark):
     # 60 one-letter local parts leave few free surrogates for each draw.
     values = [("email", f"{a}@{b}.org") for a in "abcdefghijklmnopqrst" for b in "xyz"]

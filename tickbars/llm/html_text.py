@@ -3,11 +3,12 @@
 For every DOM node the density is its characters per tag, adjusted for links: text inside
 links lowers it.  The subtree whose children's densities have the greatest sum holds the
 article; the least density on the path from there to the body is the threshold that other
-parts of the page must reach to belong to it.  Where the page marks articles, the
-search stays within them: the one found is kept whole, and only other articles beside it, unless they are mostly links, belong to the
-text too.  Elements that never hold article text (menus, forms, adverts, notices, reader
-comments and so on) are cut before densities are computed.  Within an article an element is
-cut only if its whole name says so: ``share-buttons`` goes, ``share-price`` stays.
+parts of the page must reach to belong to it.  Where the page marks articles, the search stays
+within them: the one found is kept whole, and only other articles beside it, unless they are
+mostly links, belong to the text too.  Elements that never hold article text (menus, forms,
+adverts, notices, reader comments and so on) are cut before densities are computed.  Within an
+article an element is cut only if its whole name says so: ``share-buttons`` goes,
+``share-price`` stays.
 """
 
 from __future__ import annotations

@@ -1,7 +1,9 @@
 """Replace personal data in texts by surrogates of the same kind.
 
-Detected are e-mail addresses, telephone, card and IP numbers, passwords and other secrets,
-and names after a form of address.  A surrogate is drawn from a keyed hash of the value, so
+Detected are e-mail addresses, telephone, card, social security and IP numbers, passwords and
+other secrets, and names.  A name is a capitalised word or two after a form of address, unless
+they begin with the name of a job or product (``Sr. Software Engineer``), or a common given name
+with a surname behind it.  A surrogate is drawn from a keyed hash of the value, so
 one value gets the same surrogate everywhere, and it keeps the value's type and format:
 digits stay digits, letters stay letters of the same case, punctuation, country codes, top
 level domains and labels such as ``password=`` stay; names keep gender and script.
@@ -31,7 +33,25 @@ from tickbars.session import checkpoint_root
 
 _FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|госпожа|Госпожа"
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|господин|Господин"
-_NAME = r"\.? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?: \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?)?(?![\p{L}\p{N}])"
+#: Common given names that are no other words, to find names without a form of address.
+_WOMEN = (
+    "Alice|Amanda|Amy|Andrea|Angela|Anna|Anne|Barbara|Carmen|Caroline|Catherine|Christine|Clara|Claudia|Cynthia|Deborah|Diana|Donna|Elena|Elizabeth|"
+    "Emily|Emma|Eva|Hannah|Helen|Helga|Ines|Ingrid|Isabel|Jane|Janet|Jennifer|Jessica|Julia|Karen|Katharina|Kathleen|Laura|Linda|Lisa|Lucia|Margaret|"
+    "Maria|Marie|Martha|Mary|Melissa|Michelle|Monika|Nancy|Nicole|Olivia|Pamela|Patricia|Petra|Rachel|Rebecca|Sabine|Sandra|Sarah|Sharon|Sophie|"
+    "Stephanie|Susan|Teresa|Ursula|Victoria|Анна|Валентина|Екатерина|Елена|Ирина|Людмила|Мария|Наталья|Ольга|Светлана|Татьяна")
+_MEN = (
+    "Adam|Alexander|Andrew|Anthony|Antonio|Benjamin|Brian|Carlos|Charles|Christopher|Daniel|David|Donald|Edward|Eric|Fernando|Francisco|Frank|"
+    "Gary|George|Gregory|Hans|Heinrich|Henry|Jack|Jacob|James|Jason|Javier|Jean|Jeffrey|John|Jonathan|Jorge|José|Joseph|Joshua|Juan|Jürgen|Kenneth|Kevin|"
+    "Klaus|Larry|Luis|Manuel|Matthew|Michael|Miguel|Nicholas|Patrick|Paul|Pedro|Peter|Philippe|Pierre|Richard|Robert|Ronald|Ryan|Samuel|Scott|Stephen|Steven|"
+    "Thomas|Timothy|William|Wolfgang|Александр|Алексей|Андрей|Владимир|Дмитрий|Иван|Михаил|Николай|Павел|Сергей")
+#: Jobs after ``Sr.`` (senior) and products after ``Ms``.
+_NO_NAME = (
+    "Access|Account|Accountant|Administrator|Advisor|Analyst|Architect|Associate|Azure|Backend|Business|Client|Cloud|Consultant|Content|Counsel|Customer|"
+    "Data|Designer|Developer|Devops|Director|Editor|Engineer|Engineering|Excel|Executive|Finance|Financial|Frontend|Graphic|Hardware|Lead|Lecturer|Legal|"
+    "Machine|Manager|Marketing|Mechanical|Network|Office|Officer|Operations|Outlook|Partner|Producer|Product|Program|Programmer|Project|Quality|Recruiter|"
+    "Research|Researcher|Sales|Scientist|Security|Software|Specialist|Staff|Strategist|Support|System|Systems|Teacher|Teams|Technical|Technician|Test|Vice|Web|Windows|Word|Writer")
+_SURNAME = r"(?:-\p{Lu}\p{Ll}+)? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?![\p{L}\p{N}])"
+_NAME = rf"\.? (?!(?:{_NO_NAME})(?![\p{{L}}\p{{N}}]))" + r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?: \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?)?(?![\p{L}\p{N}])"
 _SECRET = r"""(?i:password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 #: (kind, pattern of the whole match, pattern of its leading part that stays)
 KINDS: tuple[tuple[str, str, str], ...] = (
@@ -42,8 +62,11 @@ KINDS: tuple[tuple[str, str, str], ...] = (
     ("card", r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])", r"^"),
     ("phone", r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w)", r"^\+\d{1,3}(?=[ .(-])"),
     ("phone", r"(?<![\w+])\(\d{3}\) ?\d{3}-\d{4}(?!\w)", r"^"),
+    ("social_security", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", r"^"),
     ("woman", rf"(?=[MFSгГ])(?<![\p{{L}}\p{{N}}])(?:{_FEMALE}){_NAME}", rf"^(?:{_FEMALE})\.? "),
     ("man", rf"(?=[MHSгГ])(?<![\p{{L}}\p{{N}}])(?:{_MALE}){_NAME}", rf"^(?:{_MALE})\.? "),
+    ("woman", rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{_WOMEN}){_SURNAME}", r"^"),
+    ("man", rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{_MEN}){_SURNAME}", r"^"),
 )
 _ANY = "|".join(f"(?:{pattern})" for _, pattern, _ in KINDS)
 _NAMES = "|".join(pattern for kind, pattern, _ in KINDS if kind in ("woman", "man"))
@@ -102,7 +125,7 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     def longer(source: Column) -> Column:
         """More digits behind a number, more letters before anything else."""
         more = [F.length(value) + i for i in range(extra)]
-        return F.when(kind.isin("card", "phone"), F.concat(shaped(source), *[letters(source, "0", 10, i) for i in more])) \
+        return F.when(kind.isin("card", "phone", "social_security"), F.concat(shaped(source), *[letters(source, "0", 10, i) for i in more])) \
             .otherwise(F.concat(*[letters(source, "a", 26, i) for i in more], shaped(source)))
 
     def address(source: Column) -> Column:
