@@ -93,7 +93,8 @@ def branches(replies: DataFrame) -> DataFrame:
             .select("tree", "id", F.col("further").alias("up"))
     here = F.struct("id", "below")
     paths = nodes.join(parents, ["tree", "id"], "left_anti").select("tree", F.col("id").alias("leaf"), "id", F.lit(0).alias("below"))
-    for power, jump in enumerate(jumps):
+    # The farthest ancestors first: short branches then stay one row until the last few joins.
+    for power, jump in reversed([*enumerate(jumps)]):
         above = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("id"), (F.col("below") + (1 << power)).alias("below")))
         paths = paths.join(jump, ["tree", "id"], "left") \
             .select("tree", "leaf", F.inline(F.array_compact(F.array(here, above))))
