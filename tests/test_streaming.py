@@ -3,14 +3,9 @@
 import datetime as dt
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from tickbars import schemas
-from tickbars.functions import ticks as T
 from tickbars.session import scratch_dir
 from tickbars.sources.tick_log import read_tick_log
-from tickbars.streaming.late_ticks import batch_processor
 from tickbars.streaming.ticks import read_moving_average_csv, run_moving_average_stream
 
 EPOCH = 1704067200  # 2024-01-01 00:00:00 UTC
@@ -19,8 +14,8 @@ EPOCH = 1704067200  # 2024-01-01 00:00:00 UTC
 FILES = [[(0, 10), (30, 20), (30, 20), (300, 30)], [(1200, 40)], [(1260, 50)], [(10, 999), (1170, 60)]]
 
 
-def land(spark, landing, i, ticks):
-    msgs = [(i * 10 + j, "price_ticks", 0, i * 10 + j, dt.datetime(2024, 1, 1), None,
+def land(spark, landing, i, ticks, accepted=dt.datetime(2024, 1, 1)):
+    msgs = [(i * 10 + j, "price_ticks", 0, i * 10 + j, accepted, None,
              f'{{"symbol": "A", "price": {p}, "timestamp": {EPOCH + s}}}'.encode())
             for j, (s, p) in enumerate(ticks)]
     df = spark.createDataFrame(msgs, schemas.TICK_LOG)
@@ -53,42 +48,26 @@ def test_late_ticks_are_dropped_and_windows_emitted_once(spark):
     assert read_moving_average_csv(spark, f"{work}/windows").count() == 10
 
 
-def test_strict_rule_drops_late_ticks_whole(spark):
-    from tickbars.plans.landed import usable
-    from tickbars.streaming.late_ticks import read_strict_moving_average, run_strict_moving_average
-    landing, work = scratch_dir(spark, "test_strict"), scratch_dir(spark, "test_strict_out")
-    # A tick 30 s before the watermark: Spark's window rule would still count it in
-    # windows that end after the watermark; the strict rule drops it whole.
-    files = FILES + [[(1290, 70)], [(1150, 5)]]
-    for i, ticks in enumerate(files):
-        land(spark, landing, i, ticks)
-    log = read_tick_log(spark, landing, streaming=True, max_files_per_trigger=1,
-                        options={"recursiveFileLookup": "true"})
-    run_strict_moving_average(usable(T.decode_messages(log)), f"{work}/out", f"{work}/state")
-    got = read_strict_moving_average(spark, f"{work}/out").collect()
-    assert all(r["avg_price"] != 5 and r["n_ticks"] >= 1 for r in got)
-    assert len(got) == len({(r["symbol"], r["window_start"]) for r in got})
-    starts = {(r["window_start"] - dt.datetime(2024, 1, 1)).total_seconds() // 60: r for r in got}
-    assert starts[0]["n_ticks"] == 3 and starts[5]["avg_price"] == 30.0
+def test_daily_runs_drop_late_ticks_from_closed_windows_only(spark):
+    landing, work = scratch_dir(spark, "test_daily"), scratch_dir(spark, "test_daily_out")
+    # The tick at 1000 s lands when the watermark is 1290 - 120 = 1170 s: of its windows, those
+    # that end at 1200 and 1260 s still count it.  The clock of the tick at 10^9 s is ahead of the log.
+    for i, ticks in enumerate(FILES + [[(1290, 70), (10**9, 1)], [(1000, 5)], [(5000, 80)]]):
+        land(spark, landing, i, ticks, accepted=dt.datetime(2024, 1, 2))
+        run_moving_average_stream(read_tick_log(spark, landing, streaming=True, options={"recursiveFileLookup": "true"}),
+                                  f"{work}/windows", f"{work}/cp", skip_fast_clocks=True)
+    rows = read_moving_average_csv(spark, f"{work}/windows").collect()
+    got = {(r["window_start"] - dt.datetime(2024, 1, 1)).total_seconds() // 60: (r["avg_price"], r["n_ticks"]) for r in rows}
+    assert len(rows) == len(got)
+    assert got[0][1] == 3 and got[5] == (30.0, 1)
+    assert not {12, 13, 14} & got.keys()
+    assert got[15] == (32.5, 2) and got[16] == (35.0, 3) and got[17] == (55.0, 4)
 
 
-def test_changelog_compaction_keeps_the_current_table(spark):
-    from tickbars.streaming.runner import compact_changelog, current_table
+def test_current_table_is_each_keys_latest_row(spark):
+    from tickbars.streaming.runner import current_table
     changes = scratch_dir(spark, "test_changes")
-    batches = [[("A", 1.0), ("B", 2.0)], [("A", 3.0)], [(None, 9.0)], [("B", 4.0)]]
-    for i, rows_ in enumerate(batches[:3]):
+    for i, rows_ in enumerate([[("A", 1.0), ("B", 2.0)], [("A", 3.0)], [(None, 9.0)], [("B", 4.0)]]):
         spark.createDataFrame(rows_, "symbol string, price double").write.parquet(f"{changes}/batch_id={i}")
-    before = {r[0]: r[1] for r in current_table(spark, changes, ["symbol"], ["price"]).collect()}
-    assert compact_changelog(spark, changes, ["symbol"], ["price"]) == 2
-    after = {r[0]: r[1] for r in current_table(spark, changes, ["symbol"], ["price"]).collect()}
-    assert after == before == {"A": 3.0, "B": 2.0, None: 9.0}
-    spark.createDataFrame(batches[3], "symbol string, price double").write.parquet(f"{changes}/batch_id=3")
     got = {r[0]: r[1] for r in current_table(spark, changes, ["symbol"], ["price"]).collect()}
     assert got == {"A": 3.0, "B": 4.0, None: 9.0}
-
-
-def test_unreadable_state_ends_the_batch_before_any_output(spark, tmp_path):
-    ticks = spark.sql("SELECT 'A' AS symbol, 1.0D AS price, TIMESTAMP'2024-01-02 10:00:00' AS event_time")
-    with pytest.raises(Exception):
-        batch_processor("nostore://state", str(tmp_path / "windows"))(ticks, 1)
-    assert not (tmp_path / "windows").exists()

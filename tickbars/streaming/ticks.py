@@ -34,9 +34,7 @@ def moving_average_stream(ticks: DataFrame, *, lateness: str = LATENESS, length:
     """Sliding-window mean price per symbol on a tick stream, closed by a watermark.
 
     Spark's own semantics: a window is emitted once, when the watermark passes
-    its end; a late tick is dropped from windows that already closed.  For the
-    stricter rule that drops a late tick from all its windows, see
-    :mod:`tickbars.streaming.late_ticks`.
+    its end; a late tick is dropped from windows that already closed.
     """
     later = ticks.withColumn("event_time", F.col("event_time") + F.expr(_SHIFT)).withWatermark("event_time", lateness)
     windows = sliding_mean(later, "event_time", "price", length=length, slide=slide)
@@ -60,12 +58,20 @@ def usable_stream(decoded: DataFrame) -> DataFrame:
 
 
 def run_moving_average_stream(log: DataFrame, out: str, checkpoints: str, raw_out: str | None = None,
-                              trigger=None, **window_args):
-    """Drain a tick-log stream into moving-average CSV (and non-ticks into ``raw_out``)."""
+                              trigger=None, skip_fast_clocks: bool = False, **window_args):
+    """Drain a tick-log stream into moving-average CSV (and non-ticks into ``raw_out``).
+
+    A job that runs once a day drops a late tick from the windows that closed in earlier runs
+    and counts it in the others.  ``skip_fast_clocks`` leaves out ticks stamped later than the
+    log accepted them: one such clock would close the windows of the days to come.
+    """
     decoded = T.decode_messages(log)
     if raw_out:
         drain(raw_payload_writer(decoded, raw_out, f"{checkpoints}/raw"), trigger)
-    windows = moving_average_stream(usable_stream(decoded), **window_args)
+    ticks = usable_stream(decoded)
+    if skip_fast_clocks:
+        ticks = ticks.where("event_time <= log_time")
+    windows = moving_average_stream(ticks, **window_args)
     return drain(moving_average_csv_writer(windows, out, f"{checkpoints}/windows"), trigger)
 
 
