@@ -9,8 +9,9 @@ with every number 0 are quotes.  Tickers compare exactly.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
@@ -77,16 +78,19 @@ def tick_messages_from_quotes(quotes: DataFrame, topic: str = schemas.TICK_TOPIC
     return as_log_messages(quotes.select(value.alias("value")), topic)
 
 
-def publish_quotes(spark: SparkSession, responses: DataFrame, log_dir: str,
-                   topic: str = schemas.TICK_TOPIC) -> int:
+def publish_quotes(responses: DataFrame, log_dir: str | None = None, topic: str = schemas.TICK_TOPIC, *,
+                   transport: str = "files", options: Mapping[str, str] | None = None) -> int:
     """Publish every quote among ``responses`` to the log; returns the failed-quote count.
 
-    The write returns once the batch is committed (the flush before exit).
+    The log is the folder ``log_dir``, or with ``transport="kafka"`` the topic of the broker that
+    ``options`` name.  The write returns once the batch is committed (the flush before exit).
+    Failures are counted on the way, without a second pass.
     """
-    q = Q.with_quote_fields(responses)
-    write_tick_log(tick_messages_from_quotes(q.where("is_quote"), topic), log_dir)
-    failed = q.where("NOT is_quote").count()
-    log.info("published quotes to %s; %d failed quotes skipped", log_dir, failed)
+    counts = Observation("quotes")
+    q = Q.with_quote_fields(responses).observe(counts, F.count_if(~F.col("is_quote")).alias("failed"))
+    write_tick_log(tick_messages_from_quotes(q.where("is_quote"), topic), log_dir, transport=transport, options=options)
+    failed = counts.get["failed"]
+    log.info("published quotes to %s; %d failed quotes skipped", log_dir or topic, failed)
     return failed
 
 
@@ -101,7 +105,7 @@ def decode_published(spark: SparkSession, log_dir: str, topic: str = schemas.TIC
 def tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed quotes into tick messages on the log, skipping failures; read them back."""
     log_dir = scratch_dir(spark, "tick_log")
-    publish_quotes(spark, landed.quote_responses(spark, data_dir), log_dir)
+    publish_quotes(landed.quote_responses(spark, data_dir), log_dir)
     return decode_published(spark, log_dir)
 
 

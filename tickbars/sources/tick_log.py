@@ -70,7 +70,7 @@ def as_log_messages(values: DataFrame, topic: str, value: str = "value") -> Data
         F.col(value).cast("binary").alias("value"))
 
 
-def write_tick_log(messages: DataFrame, path: str, *, transport: str = "files",
+def write_tick_log(messages: DataFrame, path: str | None, *, transport: str = "files",
                    options: Mapping[str, str] | None = None) -> None:
     """Publish a batch of messages (see :func:`as_log_messages`) to the log.
 
@@ -86,7 +86,7 @@ def write_tick_log(messages: DataFrame, path: str, *, transport: str = "files",
     messages.write.mode("append").parquet(path)
 
 
-def start_tick_log_stream(messages: DataFrame, path: str, checkpoint: str, *, transport: str = "files",
+def start_tick_log_stream(messages: DataFrame, path: str | None, checkpoint: str, *, transport: str = "files",
                           trigger: Mapping | None = None, options: Mapping[str, str] | None = None,
                           query_name: str | None = None):
     """Publish a streaming DataFrame of messages to the log; returns the running query.

@@ -33,7 +33,11 @@ def bronze_stream_writer(spark: SparkSession, src: str, dst: str, checkpoint: st
 
 
 def run_bronze_stream(spark: SparkSession, src: str, dst: str, checkpoint: str, **kw) -> DataFrame:
-    """Load whatever has landed since the last run, then stop; returns the bronze table."""
+    """Load whatever has landed since the last run, then stop; returns the bronze table.
+
+    The table belongs to this stream.  Spark reads only the files that the stream committed
+    there, so batch loads and compactions need a table of their own.
+    """
     drain(bronze_stream_writer(spark, src, dst, checkpoint, **kw))
     return read_bronze(spark, dst)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +21,20 @@ from tickbars.streaming.runner import drain, observed_counts
 from tickbars.streaming.ticks import read_moving_average_csv, run_moving_average_stream
 
 
-def publish_quote_stream(responses: DataFrame, log_dir: str, checkpoint: str, trigger=None):
+def publish_quote_stream(responses: DataFrame, log_dir: str | None, checkpoint: str, trigger=None, *,
+                         topic: str = schemas.TICK_TOPIC, transport: str = "files", options: Mapping[str, str] | None = None):
     """Publish every quote arriving on a response stream; returns the finished query.
 
+    The log is a folder or a Kafka topic, as for :func:`tickbars.plans.quotes.publish_quotes`.
+
     Failed quotes are counted per trigger (``observedMetrics["quotes"]`` in
-    each progress report) and not sent.  The log sink commits each micro-batch
-    once, so a clean restart resends nothing.
+    each progress report) and not sent.  A folder commits each micro-batch
+    once, so a restart resends nothing; Kafka may get a batch again after a failure.
     """
     classified = Q.with_quote_fields(responses).observe(
         "quotes", F.count(F.lit(1)).alias("responses"), F.count_if(~F.col("is_quote")).alias("failed"))
-    messages = tick_messages_from_quotes(classified.where("is_quote"))
-    query = start_tick_log_stream(messages, log_dir, checkpoint, trigger=trigger)
+    messages = tick_messages_from_quotes(classified.where("is_quote"), topic)
+    query = start_tick_log_stream(messages, log_dir, checkpoint, trigger=trigger, transport=transport, options=options)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -50,7 +55,7 @@ def run_tick_flow(spark: SparkSession, responses: DataFrame, work: str, **window
     Returns the closed windows read back from the CSV output.
     """
     log_dir = f"{work}/tick_log"
-    failed = publish_quotes(spark, responses, log_dir)
+    failed = publish_quotes(responses, log_dir)
     log = read_tick_log(spark, log_dir, streaming=True)
     run_moving_average_stream(log, f"{work}/windows", f"{work}/checkpoints", **window_args)
     spark.sparkContext.setJobDescription(f"tick flow: {failed} failed quotes skipped")
