@@ -1,8 +1,10 @@
 """Fingerprints, surrogates, quality, tokens, main text, shards and URL verdicts on invented rows."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from itertools import permutations
 
 import numpy as np
@@ -40,6 +42,19 @@ def test_fingerprints_follow_the_terms(spark):
     assert fingerprints.build_lexicon(docs.limit(0)) is not None
 
 
+def test_lexicon_holds_exactly_the_terms_of_the_band(spark):
+    # Every text has many terms of its own; none of them may enter the lexicon.
+    texts = [" ".join(["all", *(w for j, w in enumerate(WORDS) if i % (j + 2) == 0), *(f"rare{i}x{k}" for k in range(300))]) for i in range(90)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string")
+    found = Counter(term for t in texts for term in set(t.split()))
+    band = {term for term, n in found.items() if 1.0 <= math.log(len(texts + ["", ""]) / n) <= 3.5}
+    assert band and "all" not in band
+    lexicon = fingerprints.build_lexicon(docs, min_idf=1.0, max_idf=3.5)
+    held = spark.range(1).select(F.flatten(lexicon)).first()[0]
+    hashes = spark.createDataFrame([(t,) for t in band], "t string").select(F.xxhash64("t")).collect()
+    assert sorted(held) == sorted(h for (h,) in hashes)
+
+
 @pytest.mark.parametrize("ids", [[], [5], [None, 9, 3, 1], list(range(0, 900, 7))])
 def test_next_row_in_id_order(spark, ids):
     df = spark.createDataFrame([(i, str(i)) for i in random.Random(1).sample(ids, len(ids))], "id long, t string").repartition(3)

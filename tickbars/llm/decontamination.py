@@ -6,9 +6,9 @@ get a SimHash too; a multi-index over blocks of the fingerprint returns every it
 least one of r + 1 blocks.  Each candidate is then confirmed by the exact similarity of the
 two shingle multisets (sum of minima over sum of maxima of the counts).
 
-Windows are only hashed where the document shares a shingle with the item: a window without
-one has similarity 0, so nothing is lost.  A document with fewer words than the item is one
-window, which is compared exactly, without fingerprints.
+Windows are only hashed where the document shares so many shingles with items of that length
+that the similarity can be reached, so nothing is lost.  A document with fewer words than the
+item is one window, which is compared exactly, without fingerprints.
 """
 
 from __future__ import annotations
@@ -114,8 +114,11 @@ class Benchmark:
                     best[item] = common / (both - common), 0
         for length, hits in places.items():
             count = length - width + 1
-            starts = np.unique((np.unique(hits)[:, None] - np.arange(count)).ravel())
+            hits = np.unique(hits)
+            starts = np.unique((hits[:, None] - np.arange(count)).ravel())
             starts = starts[(starts >= 0) & (starts + count <= len(hashes))]
+            most = np.searchsorted(hits, starts + count) - np.searchsorted(hits, starts)
+            starts = starts[most / (2 * count - most) >= min_similarity]
             for at in range(0, len(starts), 20_000):
                 some = starts[at:at + 20_000]
                 # Only the part of the document that these windows cover is expanded to bits.

@@ -14,15 +14,16 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Terms found in more than a tenth or less than one in 2,000 of the documents are left out.
 MIN_IDF, MAX_IDF = 2.3, 7.6
 SUBSETS = 16
-#: Terms are counted by hash slot, so that the lexicon has the same size for every corpus.
-#: A slot's count exceeds that of its main term by about (rare terms per document) / SLOTS of the documents.
-SLOTS = 1 << 18
+#: The lexicon's terms lie in so many buckets, to be found quickly.
+BUCKETS = 1 << 14
 
 
 def _terms(text: Column) -> Column:
@@ -37,18 +38,19 @@ def _let(value: Column, use) -> Column:
 
 
 def build_lexicon(docs: DataFrame, *, text_col: str = "text", min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> Column:
-    """The lexicon of a corpus as one constant: a bit for each of the 2**18 hash slots (32 KB).
+    """The lexicon of a corpus as one constant: buckets of term hashes.
 
-    Counts every document.  An empty corpus gives an empty lexicon.
+    Counts every term of every document.  A term of the lexicon stands in at least one of
+    ``exp(max_idf)`` documents.  So there are at most ``exp(max_idf)`` times as many terms as an
+    average document has, however large the corpus is.  An empty corpus gives an empty lexicon.
     """
     total = docs.count()
-    slot = F.col("term").bitwiseAND(SLOTS - 1)
     idf = F.log(F.lit(float(max(1, total))) / F.col("count"))
-    words = docs.select(F.explode(_terms(F.col(text_col))).alias("term")).groupBy(slot.alias("slot")).count() \
-        .where(idf.between(min_idf, max_idf)) \
-        .groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits"))
-    held = {r.word: r.bits for r in words.collect()}  # at most SLOTS / 64 rows
-    return F.split(F.lit(",".join(str(held.get(i, 0)) for i in range(SLOTS // 64))), ",").cast("array<bigint>")
+    known = docs.select(F.explode(_terms(F.col(text_col))).alias("term")).groupBy("term").count().where(idf.between(min_idf, max_idf))
+    buckets: list[list[int]] = [[] for _ in range(BUCKETS)]
+    for (term,) in known.select("term").collect():
+        buckets[term & (BUCKETS - 1)].append(term)
+    return F.from_json(F.lit(json.dumps([sorted(b) for b in buckets], separators=(",", ":"))), "array<array<bigint>>")
 
 
 def fingerprint(text: Column, lexicon: Column, subsets: int = SUBSETS) -> Column:
@@ -59,8 +61,7 @@ def fingerprint(text: Column, lexicon: Column, subsets: int = SUBSETS) -> Column
     """
 
     def in_lexicon(term: Column) -> Column:
-        slot = term.bitwiseAND(SLOTS - 1)
-        return F.getbit(F.get(lexicon, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(63).cast("int")) == 1
+        return F.array_contains(F.get(lexicon, term.bitwiseAND(BUCKETS - 1).cast("int")), term)
 
     def signature(terms: Column, subset: Column) -> Column:
         ranks = F.transform(terms, lambda t: F.shiftrightunsigned(F.xxhash64(t, subset), 2))
