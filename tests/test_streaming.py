@@ -5,7 +5,9 @@ import os
 
 from tickbars import schemas
 from tickbars.session import scratch_dir
+from tickbars.sources.bar_files import land_lines
 from tickbars.sources.tick_log import read_tick_log
+from tickbars.streaming.bars import run_bronze_stream
 from tickbars.streaming.ticks import read_moving_average_csv, run_moving_average_stream
 
 EPOCH = 1704067200  # 2024-01-01 00:00:00 UTC
@@ -71,3 +73,14 @@ def test_current_table_is_each_keys_latest_row(spark):
         spark.createDataFrame(rows_, "symbol string, price double").write.parquet(f"{changes}/batch_id={i}")
     got = {r[0]: r[1] for r in current_table(spark, changes, ["symbol"], ["price"]).collect()}
     assert got == {"A": 3.0, "B": 4.0, None: 9.0}
+
+
+def test_bronze_stream_writes_one_file_per_symbol(spark):
+    """One load of many input files gives a symbol's folder one file, not one from every task."""
+    raw, work = scratch_dir(spark, "test_few_csv"), scratch_dir(spark, "test_few_bars")
+    # Bars made up for the test.
+    lines = [(f"{i}.csv", n, "symbol,timestamp,open,high,low,close" if n == 0 else f"S{n},2024-01-01 00:0{i}:00,1,1,1,1")
+             for i in range(6) for n in range(4)]
+    land_lines(spark.createDataFrame(lines, "source_file string, line_no int, line string"), raw)
+    rows = run_bronze_stream(spark, raw, f"{work}/bronze", f"{work}/cp")
+    assert (rows.count(), len(rows.inputFiles())) == (18, 3)

@@ -10,13 +10,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickbars.plans.bronze import bronze_rows, read_bronze
 from tickbars.plans.silver import SILVER_COLUMNS, land_json_files, silver_rows
 from tickbars.session import scratch_dir
 from tickbars.sources.bar_files import read_bars_csv, read_bars_json
-from tickbars.sources.tables import folder_value
+from tickbars.sources.tables import by_folder
 from tickbars.streaming.runner import changelog_writer, current_table, drain
 
 
@@ -27,8 +26,7 @@ def bronze_stream_writer(spark: SparkSession, src: str, dst: str, checkpoint: st
     ``ingestion_timestamp`` is the micro-batch's start time.
     """
     bars = read_bars_csv(spark, src, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    rows = bronze_rows(bars).withColumn("symbol", folder_value(F.col("symbol")))
-    return (rows.writeStream.format("parquet").outputMode("append").partitionBy("symbol")
+    return (by_folder(bronze_rows(bars)).writeStream.format("parquet").outputMode("append").partitionBy("symbol")
             .option("path", dst).option("checkpointLocation", checkpoint))
 
 
