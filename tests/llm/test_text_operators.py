@@ -16,7 +16,7 @@ from tickbars.llm import fingerprints, tokens
 from tickbars.llm.html_text import main_text
 from tickbars.llm.neighbours import with_next
 from tickbars.llm.quality import quality_score, train_quality
-from tickbars.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from tickbars.llm.sharding import hilbert_index, hilbert_shards, step_edges, write_shards
 from tickbars.llm.surrogates import draw_surrogates, replace_personal_data
 from tickbars.llm.url_filter import Rule, judge_urls, labels_by_host_words
 
@@ -198,6 +198,15 @@ def test_hilbert_curve_steps_to_neighbours():
         assert np.abs(np.diff(cells[np.argsort(place)], axis=0)).sum(axis=1).max() == 1
 
 
+def test_steps_start_at_the_exact_quantiles_of_all_rows(spark):
+    values = [i * i % 20011 for i in range(30_000)]
+    rows = spark.createDataFrame([(v, f"s{v % 3}") for v in values] + [(None, None)] * 9, "n long, source string").repartition(5)
+    ranked = sorted(values)
+    assert list(step_edges(rows, "n")) == sorted({ranked[i * (len(ranked) - 1) // 254] for i in range(255)})
+    assert list(step_edges(rows, "source")) == ["s0", "s1", "s2"]
+    assert len(step_edges(rows.limit(0), "n")) == 0
+
+
 def test_shards_are_even_and_gapless(spark, tmp_path):
     rows = [(i, "hot" if i % 3 else f"s{i % 11}", None if i % 7 == 0 else i * 37 % 101, i) for i in range(500)] + [(None, None, None, 1)] * 3
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long, shard long").repartition(4)

@@ -1,6 +1,6 @@
 """Shards along a Hilbert curve over several metadata columns.
 
-Every column is cut into 256 steps at the quantiles of a sample.  Neighbours on the Hilbert
+Every column is cut into 256 steps at the exact quantiles of all its values.  Neighbours on the Hilbert
 curve through that grid are close in all columns at once, so each shard covers a small box
 and readers that filter on any of the columns can skip most files.
 """
@@ -14,11 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.session import checkpoint_root
+from tickbars.session import checkpoint_root, stored
 
 STEP_BITS = 8
-#: Rows, on average, that the quantiles are taken from.
-SAMPLE_ROWS = 10_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int = STEP_BITS) -> np.ndarray:
@@ -51,13 +49,34 @@ def hilbert_index(cells: np.ndarray, bits: int = STEP_BITS) -> np.ndarray:
     return place
 
 
-def curve_place(df: DataFrame, columns: Sequence[str], sample_rows: int = SAMPLE_ROWS) -> Column:
+def step_edges(df: DataFrame, column: str) -> np.ndarray:
+    """The values that start a column's steps: its exact quantiles over all rows, ascending and distinct.
+
+    Distinct values are counted and range-partitioned; a running count then gives each value's
+    ranks.  Only the values at the ranks of the quantiles, at most 255, reach the driver.
+    """
+    value = F.col(column)
+    if dict(df.dtypes)[column] in ("double", "float"):
+        value = F.when(~F.isnan(value), value)
+    counts = df.select(value.alias("_value")).where("_value IS NOT NULL").groupBy("_value").agg(F.count("*").alias("_rows"))
+    laid = stored(counts.repartitionByRange("_value").withColumn("_part", F.spark_partition_id()), "step_counts")
+    # One row for each partition.
+    everything = Window.partitionBy(F.lit(0))
+    parts = laid.groupBy("_part").agg(F.sum("_rows").alias("_own")).select(
+        "_part", (F.sum("_own").over(everything.orderBy("_part")) - F.col("_own")).alias("_before"),
+        F.sum("_own").over(everything).alias("_total"))
+    ranked = laid.withColumn("_upto", F.sum("_rows").over(Window.partitionBy("_part").orderBy("_value"))) \
+        .join(F.broadcast(parts), "_part").withColumn("_upto", F.col("_before") + F.col("_upto"))
+    last = 2 ** STEP_BITS - 2
+    # Quantile i lies at rank i * (total - 1) div last; a value is an edge if one of them is among its ranks.
+    return ranked.where(f"""_upto = _rows OR ({last} * _upto - 1) div greatest(_total - 1, 1)
+                            > ({last} * (_upto - _rows) - 1) div greatest(_total - 1, 1)""") \
+        .select("_value").orderBy("_value").toPandas()["_value"].to_numpy()
+
+
+def curve_place(df: DataFrame, columns: Sequence[str]) -> Column:
     """The Hilbert index of each row over number or text columns; NULL takes the lowest step."""
-    drawn = df.select(*columns).sample(fraction=min(1.0, sample_rows / max(1, df.count())), seed=7).toPandas()
-    edges = []
-    for c in columns:
-        values = np.sort(drawn[c].dropna().to_numpy())
-        edges.append(np.unique(values[np.linspace(0, len(values) - 1, 2 ** STEP_BITS - 1).astype(int)]) if len(values) else values)
+    edges = [step_edges(df, c) for c in columns]
 
     @F.pandas_udf("long")
     def places(*values: pd.Series) -> pd.Series:
