@@ -8,7 +8,8 @@ from tickbars.session import scratch_dir
 from tickbars.sources.bar_files import land_lines
 from tickbars.sources.tick_log import read_tick_log
 from tickbars.streaming.bars import run_bronze_stream
-from tickbars.streaming.ticks import read_moving_average_csv, run_moving_average_stream
+from tickbars.streaming.runner import drain
+from tickbars.streaming.ticks import read_moving_average_csv, read_tick_table, run_moving_average_stream, tick_table_writers
 
 EPOCH = 1704067200  # 2024-01-01 00:00:00 UTC
 
@@ -84,3 +85,13 @@ def test_bronze_stream_writes_one_file_per_symbol(spark):
     land_lines(spark.createDataFrame(lines, "source_file string, line_no int, line string"), raw)
     rows = run_bronze_stream(spark, raw, f"{work}/bronze", f"{work}/cp")
     assert (rows.count(), len(rows.inputFiles())) == (18, 3)
+
+
+def test_tick_table_stream_writes_one_file_per_symbol(spark):
+    log, work = scratch_dir(spark, "test_few_log"), scratch_dir(spark, "test_few_ticks")
+    for i in range(6):
+        land(spark, log, i, [(0, 10), (60, 20)])
+    stream = read_tick_log(spark, log, streaming=True, options={"recursiveFileLookup": "true"})
+    drain(tick_table_writers(stream, f"{work}/ticks", f"{work}/bad", f"{work}/cp")[0])
+    table = read_tick_table(spark, f"{work}/ticks")
+    assert (table.count(), len(table.inputFiles())) == (12, 1)
