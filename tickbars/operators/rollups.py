@@ -57,13 +57,14 @@ def combine_silver_state(states: DataFrame) -> DataFrame:
 
 
 def finish_silver_state(state: DataFrame) -> DataFrame:
-    """Silver rows from combined state (means divide once, at the end)."""
+    """Silver rows from combined state (means divide once, at the end), followed by the sums and counts."""
     def _mean(s, n):
         return F.when(F.col(n) > 0, F.col(s).cast("double") / F.col(n))
     return state.select("symbol", "date", _mean("sum_close", "n_close").alias("daily_close"),
                         F.col("daily_high").cast("double").alias("daily_high"),
                         F.col("daily_low").cast("double").alias("daily_low"),
-                        _mean("sum_volume", "n_volume").alias("daily_volume"))
+                        _mean("sum_volume", "n_volume").alias("daily_volume"),
+                        *[c for c in SILVER_STATE_COLUMNS if not c.startswith("daily_")])
 
 
 def tick_daily_rollup(ticks: DataFrame) -> DataFrame:
