@@ -95,3 +95,17 @@ def test_tick_table_stream_writes_one_file_per_symbol(spark):
     drain(tick_table_writers(stream, f"{work}/ticks", f"{work}/bad", f"{work}/cp")[0])
     table = read_tick_table(spark, f"{work}/ticks")
     assert (table.count(), len(table.inputFiles())) == (12, 1)
+
+
+def test_one_run_of_several_batches_drops_late_ticks_from_closed_windows(spark):
+    """A window closed by earlier micro-batches takes no more ticks, though the run that closed it goes on."""
+    landing, work = scratch_dir(spark, "test_batches"), scratch_dir(spark, "test_batches_out")
+    # After the tick at 1290 s the windows that end by 1170 s are closed: that at 1000 s comes too late for them.
+    for i, ticks in enumerate([[(900, 10), (1290, 70)], [(1000, 5)], [(5000, 80)]]):
+        land(spark, landing, i, ticks)
+    log = read_tick_log(spark, landing, streaming=True, max_files_per_trigger=1, options={"recursiveFileLookup": "true"})
+    run_moving_average_stream(log, f"{work}/windows", f"{work}/cp")
+    got = {(r["window_start"] - dt.datetime(2024, 1, 1)).total_seconds() // 60: (r["avg_price"], r["n_ticks"])
+           for r in read_moving_average_csv(spark, f"{work}/windows").collect()}
+    assert [got[m] for m in (12, 13, 14)] == [(10.0, 1)] * 3
+    assert got[15] == (7.5, 2) and got[16] == (5.0, 1)

@@ -46,21 +46,18 @@ def with_tick_fields(df: DataFrame) -> DataFrame:
     has_keys = (m["is_object"] & m["symbol_v"].isNotNull() & m["price_v"].isNotNull()
                 & m["ts_v"].isNotNull())
     is_tick = F.coalesce(has_keys, F.lit(False))
-    seconds = F.when(is_tick, J.as_decimal(m["ts_v"]))
-    event_time = epoch_seconds_to_timestamp(seconds)
-    symbol = F.when(is_tick, J.as_string(m["symbol_v"]))
-    price = F.when(is_tick, J.as_double(m["price_v"]))
-    usable = F.coalesce(is_tick & symbol.isNotNull() & price.isNotNull() & event_time.isNotNull(),
-                        F.lit(False))
-    decoded = evaluate_once(members, "_f", F.struct(
-        is_tick.alias("is_tick"), symbol.alias("symbol"), price.alias("price"),
-        seconds.alias("ts_seconds"), event_time.alias("event_time"), usable.alias("usable")))
-    return decoded.select(
+    # Each member is typed once here; the columns below only compare the results.
+    typed = evaluate_once(members, "_f", F.struct(
+        F.when(is_tick, J.as_string(m["symbol_v"])).alias("symbol"), F.when(is_tick, J.as_double(m["price_v"])).alias("price"),
+        F.when(is_tick, J.as_decimal(m["ts_v"])).alias("ts_seconds")))
+    f = F.col("_f")
+    event_time = epoch_seconds_to_timestamp(f["ts_seconds"])
+    usable = is_tick & f["symbol"].isNotNull() & f["price"].isNotNull() & event_time.isNotNull()
+    return typed.select(
         *[c for c in df.columns if c not in ("is_tick", "symbol", "price", "ts_seconds", "event_time", "usable")],
-        F.col("_m.is_object").alias("_is_object"), F.col("_m.symbol_v").alias("_symbol_v"),
-        F.col("_m.price_v").alias("_price_v"), F.col("_m.ts_v").alias("_ts_v"),
-        *[F.col(f"_f.{c}").alias(c) for c in ("is_tick", "symbol", "price", "ts_seconds", "event_time",
-                                              "usable")])
+        m["is_object"].alias("_is_object"), m["symbol_v"].alias("_symbol_v"), m["price_v"].alias("_price_v"),
+        m["ts_v"].alias("_ts_v"), is_tick.alias("is_tick"), f["symbol"].alias("symbol"), f["price"].alias("price"),
+        f["ts_seconds"].alias("ts_seconds"), event_time.alias("event_time"), usable.alias("usable"))
 
 
 def decode_messages(log: DataFrame, value: str = "value") -> DataFrame:
