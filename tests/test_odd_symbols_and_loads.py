@@ -77,3 +77,12 @@ def test_text_around_an_object_is_never_ignored(spark):
     texts = ['{"a": 1},"~end~"] tail', '{"a": 1} x', '{"a": 1}]', '{"a": 1}']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", J.is_object(J.parse(F.col("t"))).alias("ok")).collect()
     assert [r.t for r in rows if r.ok] == texts[-1:]
+
+
+def test_small_tables_by_symbol_are_written_by_several_tasks(spark):
+    from tickbars.session import use_utc
+    from tickbars.sources.tables import by_folder
+    rows = use_utc(spark).range(20_000).selectExpr("concat('S', id % 2000) AS symbol", "rand(1) AS price")
+    path = scratch_dir(spark, "test_write_tasks")
+    by_folder(rows).write.parquet(path)
+    assert len(spark.read.parquet(path).inputFiles()) > 1
