@@ -108,3 +108,11 @@ def test_only_a_missing_table_counts_as_absent(spark, tmp_path):
     (tmp_path / "damaged" / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception):
         read_if_present(spark, str(tmp_path / "damaged")).count()
+
+
+def test_windows_are_summed_in_small_partitions(spark):
+    """One partition of many ticks is spread before its windows are held in memory."""
+    from tickbars.operators.windows import by_hour
+    ticks = spark.range(0, 40_000, 1, 1).selectExpr("concat('S', id % 10) AS symbol", "timestamp_seconds(id * 30) AS event_time")
+    sizes = by_hour(ticks, "event_time").groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 4_000
