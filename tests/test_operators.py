@@ -112,7 +112,7 @@ def test_only_a_missing_table_counts_as_absent(spark, tmp_path):
 
 def test_windows_are_summed_in_small_partitions(spark):
     """One partition of many ticks is spread before its windows are held in memory."""
-    from tickbars.operators.windows import by_hour
+    from tickbars.operators.windows import spread
     ticks = spark.range(0, 40_000, 1, 1).selectExpr("concat('S', id % 10) AS symbol", "timestamp_seconds(id * 30) AS event_time")
-    sizes = by_hour(ticks, "event_time").groupBy(F.spark_partition_id()).count()
+    sizes = spread(ticks).groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 4_000
