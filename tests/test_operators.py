@@ -101,6 +101,16 @@ def test_compaction_keeps_rows_and_lessens_files(spark, tmp_path):
         assert len(list((tmp_path / "table_copies").glob(f"{compact.rsplit('/', 1)[1]}/*/*.parquet"))) == 3
 
 
+def test_tables_of_many_folders_have_no_checksum_files(spark, tmp_path):
+    """Each checksum file costs as much time as the small file beside it."""
+    from tickbars.sources.tables import append_by_symbol, overwrite_by_symbol, overwrite_symbols
+    for write in (append_by_symbol, overwrite_by_symbol, overwrite_symbols):
+        table = tmp_path / write.__name__
+        write(spark.range(50).selectExpr("id", "concat('S', id) AS symbol"), str(table))
+        assert len(list(table.glob("symbol=*/*.parquet"))) == 50
+        assert not list(table.rglob("*.crc"))
+
+
 def test_only_a_missing_table_counts_as_absent(spark, tmp_path):
     from tickbars.sources.tables import read_if_present
     assert read_if_present(spark, str(tmp_path / "none")) is None
