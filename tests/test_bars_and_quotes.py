@@ -74,6 +74,17 @@ def test_bronze_job_twice_keeps_every_row_twice(spark):
     assert "0700" in symbols and None in symbols and " PAD " in symbols
 
 
+def test_known_loads_are_numbered_without_reading_the_table_again(spark, capsys):
+    raw, dst = scratch_dir(spark, "test_raw"), scratch_dir(spark, "test_bronze")
+    land_lines(csv_table(spark), raw)
+    loads = [bronze.run_bronze(spark, raw, dst) for _ in range(2)]
+    table = bronze.read_bronze(spark, dst)
+    numbered = bronze.with_run_number(table, loads[::-1])
+    assert rows(numbered.select("run", *table.columns)) == rows(bronze.with_run_number(table).select("run", *table.columns))
+    numbered.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 # JSON bar lines made up for the test.
 JSON_LINES = [
     '{"symbol":"AAA","timestamp":"2024-01-02 09:30:00","high":12.0,"low":9.0,"close":10.0,"volume":100}',
