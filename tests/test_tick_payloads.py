@@ -101,3 +101,24 @@ def test_encode_round_trip(spark):
     assert got == sorted([("A", 1.5, 1741012345), ("B", None, 1741012346), (" c", 0.0, 0)])
     text = enc.select(F.col("value").cast("string")).collect()
     assert any('"price":null' in r[0] for r in text)
+
+
+def test_plain_ticks_need_no_json_parser(spark):
+    """Ticks read from their text have the values that the JSON parser gives; only the others are parsed."""
+    # Payloads made up for the test.
+    plain = ['{"symbol": "A", "price": 229.42, "timestamp": 1740992415}', '{"symbol":"a, }:b","price":0,"timestamp":1740992435.354596}',
+             '{"timestamp": 0.5, "price": 1234567890.123456, "symbol": ""}', '{ "price": 7, "symbol": "price", "timestamp": 9999999999 }',
+             '{"symbol": " timestamp ", "timestamp": 5,"price": 0.000001}']
+    others = ['{"symbol": "A", "price": 1, "price": 2}', '{"symbol": "A", "symbol": "B", "timestamp": 1}', '{"symbol": "A", "price": 01, "timestamp": 1}',
+              '{"symbol": "A", "price": "1", "timestamp": 1}', '{"symbol": "A", "price": 1., "timestamp": 1}', '{"symbol": "A", "price": 1, "timestamp": 1} x',
+              '{"symbol": "A", "price": 1, "timestamp": 1}\u2028', '{"symbol": "A", "price": 1, "timestamp": 1}\n', '{"symbol": "\\u0041", "price": 1, "timestamp": 1}',
+              '{"symbol": "\u00c4", "price": -1.5e3, "timestamp": -1}', '{"symbol": "A", "price": 1, "timestamp": 1741012345000}',
+              '{"symbol": "A", "price": 1, "timestamp": 1.1234567}', '{"symbol": "A", "price": 1, "timestamp": 1, "seq": 4}', '{"symbol": null, "price": 1, "timestamp": 1}',
+              '{"symbol": "A", "price": 1, "timestamp": 2, "timestamp": 3}', "[]", "", None]
+    values = [v if v is None else v.encode() for v in plain + others] + [b'{"symbol": "\xff", "price": 1, "timestamp": 1}']
+    log = spark.createDataFrame(list(enumerate(values)), "msg_id int, value binary")
+    fields = ("msg_id", "symbol", "price", "ts_seconds", "event_time")
+    read = {r.msg_id: r for r in T.decode_ticks(log).where("usable").select(*fields).collect()}
+    assert read == {r.msg_id: r for r in T.decode_messages(log).where("usable").select(*fields).collect()}
+    assert read.keys() >= set(range(len(plain)))
+    assert {r.msg_id for r in T.decode_unusual(log).collect()} == set(range(len(plain), len(values)))

@@ -85,7 +85,7 @@ def undelivered_quotes(responses: DataFrame, log: DataFrame, ends: DataFrame, *,
     """
     quotes = Q.with_quote_fields(responses).where("is_quote").select(
         "response_id", "ticker", "requested_at", F.col("c").alias("price"), F.col("t").alias("timestamp"))
-    ticks = landed.usable(T.decode_messages(log)).select("symbol", F.col("price").alias("tick_price"), "event_time", "log_time")
+    ticks = landed.usable(T.decode_ticks(log)).select("symbol", F.col("price").alias("tick_price"), "event_time", "log_time")
 
     def ended(stream: DataFrame, time: str) -> DataFrame:
         # Not NULL: Spark drops rows that cannot join before it looks at their time.  The marks
